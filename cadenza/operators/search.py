@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza import spec
-from cadenza.functions.text import strip_whitespace, title_matches
+from cadenza.functions.text import has_wildcard, strip_whitespace, title_like_pattern
+from cadenza.operators.tiling import tile
+
+
+# Distinct query texts broadcast to every task at most; more texts are tiled instead.
+BROADCAST_TEXTS = 20000
+
+# Texts per tile and catalog rows per bucket when the texts are tiled.
+TEXTS_PER_TILE = 20000
+ROWS_PER_BUCKET = 65536
 
 
 def serving_view(catalog: DataFrame) -> DataFrame:
@@ -33,12 +42,22 @@ def _matches_per_text(catalog: DataFrame, texts: DataFrame, literal: bool) -> Da
     each distinct text is tested once however many requests carry it.
     """
     rows = serving_view(catalog)
-    rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism * 2, "row_no")
     if literal:
-        condition = F.instr(F.col("title"), F.col("text")) > 0
+        probes = texts.select("text", F.lit(False).alias("__like"), F.lit(None).cast("string").alias("__pattern"))
+    else:
+        probes = texts.select("text", has_wildcard("text").alias("__like"), title_like_pattern("text").alias("__pattern"))
+    # The per-pair test is a substring search, or LIKE for the few texts with wildcards.
+    condition = (F.length("text") == 0) | F.when(
+        F.col("__like"), F.like(F.col("title"), F.col("__pattern"))
+    ).otherwise(F.instr(F.col("title"), F.col("text")) > 0)
+    n_texts = probes.count()
+    if n_texts <= BROADCAST_TEXTS:
+        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism * 2, "row_no")
+        pairs = rows.join(F.broadcast(probes), condition, "inner")
     else:
-        condition = title_matches(F.col("title"), F.col("text"))
-    return rows.join(F.broadcast(texts), condition | (F.length("text") == 0), "inner")
+        tiled = tile(probes, "text", rows, "row_no", TEXTS_PER_TILE, ROWS_PER_BUCKET)
+        pairs = tiled.rows.join(tiled.probes, ["__tile", "__bucket"]).where(condition).drop("__tile", "__bucket")
+    return pairs.drop("__like", "__pattern")
 
 
 def search_texts(catalog: DataFrame, texts: DataFrame, k: int = 10, literal: bool = False) -> DataFrame:

@@ -9,14 +9,12 @@ the numeric tail is then folded in vector order from that exact value.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza import spec
 from cadenza.operators.picking import first_per_key
-from cadenza.operators.search import serving_view
+from cadenza.operators.tiling import tile
 
 N_NUMERIC = len(spec.FEATURE_COLUMNS)
 
@@ -90,10 +88,6 @@ def resolve_seeds(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _tile_count(n: int, per_tile: int) -> int:
-    return max(1, math.ceil(n / per_tile))
-
-
 NEIGHBOUR_SCHEMA = (
     "seed_row_no bigint, seed_title string, row_no bigint, title string, artist string, popularity float, similarity double"
 )
@@ -110,29 +104,13 @@ def neighbours_of(view: DataFrame, seed_ids: DataFrame, k: int = 10) -> DataFram
     the kernel scores that bounded block with NumPy and keeps the best k per seed, and
     all blocks run in parallel. The final ranking sees at most k rows per seed and bucket.
     """
-    spark = view.sparkSession
     seeds = view.join(seed_ids.select(F.col("seed_row_no").alias("row_no")).distinct(), "row_no")
     seeds = seeds.select([F.col(c).alias(f"s_{c}") for c in seeds.columns])
-    n_seeds = seeds.count()
-    n_rows = view.count()
-    seed_tiles = _tile_count(n_seeds, SEEDS_PER_TILE)
-    parallel = spark.sparkContext.defaultParallelism * 2
-    buckets = max(_tile_count(n_rows, ROWS_PER_BUCKET), max(1, parallel // seed_tiles))
-    n_parts = seed_tiles * buckets
-    tiled_seeds = (
-        seeds.withColumn("__tile", F.pmod(F.xxhash64("s_row_no"), F.lit(seed_tiles)).cast("int"))
-        .withColumn("__bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-        .repartition(n_parts, "__tile", "__bucket")
-    )
-    tiled_rows = (
-        view.withColumn("__bucket", F.pmod(F.xxhash64("row_no"), F.lit(buckets)).cast("int"))
-        .withColumn("__tile", F.explode(F.sequence(F.lit(0), F.lit(seed_tiles - 1))))
-        .repartition(n_parts, "__tile", "__bucket")
-    )
+    tiled = tile(seeds, "s_row_no", view, "row_no", SEEDS_PER_TILE, ROWS_PER_BUCKET)
     kernel = _block_top_k(k)
     best = (
-        tiled_seeds.groupBy("__tile", "__bucket")
-        .cogroup(tiled_rows.groupBy("__tile", "__bucket"))
+        tiled.probes.groupBy("__tile", "__bucket")
+        .cogroup(tiled.rows.groupBy("__tile", "__bucket"))
         .applyInPandas(kernel, NEIGHBOUR_SCHEMA)
     )
     order = Window.partitionBy("seed_row_no").orderBy(F.desc("similarity"), F.desc("popularity"), F.asc("row_no"))
