@@ -59,6 +59,25 @@ def title_like_pattern(query: str | Column) -> Column:
     return F.concat(F.lit("%"), escaped, F.lit("%"))
 
 
+def longest_literal_run(query: str | Column) -> Column:
+    """The longest run of literal characters in a title pattern, escapes resolved.
+
+    Any title the pattern matches contains this run. Escaped characters are swapped for
+    private-use placeholders while the pattern is split at its wildcards; queries that
+    already hold those placeholders give NULL (no run is claimed for them).
+    """
+    q = _col(query)
+    marked = F.regexp_replace(q, r"\\\\", "\uE000")
+    marked = F.regexp_replace(marked, r"\\%", "\uE001")
+    marked = F.regexp_replace(marked, r"\\_", "\uE002")
+    runs = F.transform(
+        F.split(marked, "[%_]", -1),
+        lambda r: F.translate(r, "\uE000\uE001\uE002", "\\%_"),
+    )
+    longest = F.aggregate(runs, F.lit(""), lambda acc, r: F.when(F.length(r) > F.length(acc), r).otherwise(acc))
+    return F.when(~q.rlike("[\uE000-\uE002]"), longest)
+
+
 def has_wildcard(query: str | Column) -> Column:
     """True when the query holds %, _ or a backslash, i.e. needs the LIKE matcher."""
     return _col(query).rlike(r"[%_\\]")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza import spec
-from cadenza.functions.text import has_wildcard, strip_whitespace, title_like_pattern
+from cadenza.functions.text import has_wildcard, longest_literal_run, strip_whitespace, title_like_pattern
 from cadenza.operators.tiling import tile
 
 
@@ -35,29 +35,63 @@ def _rank_window(partition: str) -> Window:
     return Window.partitionBy(partition).orderBy(F.desc("popularity"), F.asc("row_no"))
 
 
-def _matches_per_text(catalog: DataFrame, texts: DataFrame, literal: bool) -> DataFrame:
-    """(text, row_no, title, artist, popularity) for every catalog row a distinct text matches.
+def _grams(text: str) -> Column:
+    """Distinct 3-character substrings of a string (empty for strings under 3 characters)."""
+    t = F.col(text)
+    n = F.length(t) - 2
+    grams = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.substring(t, i, 3))
+    return F.when(n >= 1, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+
+
+def _verify(title: Column) -> Column:
+    return F.when(F.col("__like"), F.like(title, F.col("__pattern"))).otherwise(F.instr(title, F.col("text")) > 0)
 
-    The catalog side is spread over many partitions so the match test runs in parallel;
-    each distinct text is tested once however many requests carry it.
+
+def _indexed_matches(rows: DataFrame, probes: DataFrame) -> DataFrame:
+    """Matches of texts whose ``needle`` (a substring every match holds) has 3+ characters.
+
+    A title holding the needle holds each of its trigrams, so only rows with the needle's
+    rarest trigram are candidates; each candidate is then checked against the full text.
+    The result is exact. Hot trigrams are split by adaptive skew-join handling.
     """
-    rows = serving_view(catalog)
-    if literal:
-        probes = texts.select("text", F.lit(False).alias("__like"), F.lit(None).cast("string").alias("__pattern"))
-    else:
-        probes = texts.select("text", has_wildcard("text").alias("__like"), title_like_pattern("text").alias("__pattern"))
-    # The per-pair test is a substring search, or LIKE for the few texts with wildcards.
-    condition = (F.length("text") == 0) | F.when(
-        F.col("__like"), F.like(F.col("title"), F.col("__pattern"))
-    ).otherwise(F.instr(F.col("title"), F.col("text")) > 0)
+    index = rows.select("row_no", F.explode(_grams("title")).alias("gram"))
+    frequency = index.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+    text_grams = probes.select("text", F.explode(_grams("needle")).alias("gram"))
+    rated = text_grams.join(frequency, "gram", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    rarest = rated.groupBy("text").agg(F.min(F.struct("n", "gram")).alias("pick"))
+    picked = rarest.where(F.col("pick.n") > 0).select("text", F.col("pick.gram").alias("gram"))
+    picked = picked.join(probes.select("text", "__like", "__pattern"), "text")
+    candidates = picked.join(index, "gram").select("text", "__like", "__pattern", "row_no")
+    return candidates.join(rows, "row_no").where(_verify(F.col("title"))).select("text", "row_no", "title", "artist", "popularity")
+
+
+def _scanned_matches(rows: DataFrame, probes: DataFrame) -> DataFrame:
+    """Matches by testing every (text, row) pair: for wildcard, empty and very short texts."""
+    condition = (F.length("text") == 0) | _verify(F.col("title"))
     n_texts = probes.count()
     if n_texts <= BROADCAST_TEXTS:
-        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism * 2, "row_no")
-        pairs = rows.join(F.broadcast(probes), condition, "inner")
+        spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism * 2, "row_no")
+        pairs = spread.join(F.broadcast(probes), condition, "inner")
     else:
         tiled = tile(probes, "text", rows, "row_no", TEXTS_PER_TILE, ROWS_PER_BUCKET)
         pairs = tiled.rows.join(tiled.probes, ["__tile", "__bucket"]).where(condition).drop("__tile", "__bucket")
-    return pairs.drop("__like", "__pattern")
+    return pairs.select("text", "row_no", "title", "artist", "popularity")
+
+
+def _matches_per_text(catalog: DataFrame, texts: DataFrame, literal: bool) -> DataFrame:
+    """(text, row_no, title, artist, popularity) for every catalog row a distinct text matches.
+
+    Each distinct text is tested once however many requests carry it. Plain texts of
+    three or more characters go through the trigram index; the rest are scanned.
+    """
+    rows = serving_view(catalog)
+    like = F.lit(False) if literal else has_wildcard("text")
+    needle = F.col("text") if literal else F.when(has_wildcard("text"), longest_literal_run("text")).otherwise(F.col("text"))
+    probes = texts.select("text", like.alias("__like"), title_like_pattern("text").alias("__pattern"), needle.alias("needle"))
+    use_index = F.coalesce(F.length("needle") >= 3, F.lit(False))
+    indexed = _indexed_matches(rows, probes.where(use_index))
+    scanned = _scanned_matches(rows, probes.where(~use_index).drop("needle"))
+    return indexed.unionByName(scanned)
 
 
 def search_texts(catalog: DataFrame, texts: DataFrame, k: int = 10, literal: bool = False) -> DataFrame:
