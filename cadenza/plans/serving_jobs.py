@@ -193,3 +193,9 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def popular_search_texts(spark: SparkSession, folder: str) -> DataFrame:
     searches = search_requests_of(parsed_requests(spark, folder)).where(~F.col("blank"))
     return traffic.popular_texts(searches)
+
+
+def approximate_neighbours(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    from cadenza.operators.approximate import approximate_neighbours as approx
+
+    return approx(prepared_catalog(spark, folder), k)
