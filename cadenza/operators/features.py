@@ -39,13 +39,12 @@ def fit_vocabulary(df: DataFrame, tokens: str = "genres_token", max_size: int =
 def vocabulary_tokens(vocabulary: DataFrame, max_size: int = spec.MAX_VOCABULARY) -> list[str]:
     """The vocabulary's tokens in position order, as a model the feature expressions embed.
 
-    The vocabulary holds at most ``max_size`` tokens by construction; the size is checked
-    before anything is fetched, like a fitted count-vectorizer model.
+    At most ``max_size + 1`` rows are fetched, so the driver never receives more than
+    the size limit allows; a larger table is refused, like an oversized count-vectorizer model.
     """
-    size = vocabulary.count()
-    if size > max_size:
-        raise ValueError(f"vocabulary has {size} tokens, more than the limit of {max_size}")
-    rows = vocabulary.orderBy("position").select("token").collect()
+    rows = vocabulary.orderBy("position").select("token").limit(max_size + 1).collect()
+    if len(rows) > max_size:
+        raise ValueError(f"vocabulary has more than {max_size} tokens")
     return [r.token for r in rows]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cadenza import spec
 from cadenza.operators.cleaning import clean_lines, dedupe_titles, require_columns
 from cadenza.operators.features import feature_vector, fit_vocabulary, strip_names, tokenize, vocabulary_tokens
-from cadenza.sources.tables import write_parquet
+from cadenza.sources.tables import materialize, write_parquet
 
 # Leading columns of a prepared catalog, in order; other raw columns follow them.
 _LEADING = (spec.LINE_ID, spec.TRACK_ID, spec.TITLE, spec.ARTIST, "album_name", "explicit", spec.GENRE)
@@ -40,13 +40,17 @@ def featurize(lines: DataFrame, tokens: tuple[str, ...] | list[str]) -> DataFram
     return lines.withColumn("features_list", feature_vector("genres_token", list(tokens)))
 
 
-def prepare(raw: DataFrame, max_vocabulary: int = spec.MAX_VOCABULARY) -> PreparedCatalog:
+def prepare(raw: DataFrame, max_vocabulary: int = spec.MAX_VOCABULARY, checkpoint: bool = True) -> PreparedCatalog:
     """Clean, deduplicate, tokenize, fit the vocabulary and build feature vectors.
 
-    Fitting the vocabulary is a Spark job; its result (at most ``max_vocabulary`` tokens)
-    is embedded in the feature expression. The returned catalog is lazy.
+    The deduplicated lines are checkpointed to the shared checkpoint folder, so the
+    vocabulary fit and every later use read them back instead of cleaning the raw
+    lines again. The fitted vocabulary (at most ``max_vocabulary`` tokens) is embedded
+    in the feature expression.
     """
     lines = deduplicated_lines(raw)
+    if checkpoint:
+        lines = materialize(lines)
     vocabulary = fit_vocabulary(lines, "genres_token", max_vocabulary)
     tokens = tuple(vocabulary_tokens(vocabulary, max_vocabulary))
     catalog = featurize(lines, tokens).select(*prepared_columns(raw.columns))
