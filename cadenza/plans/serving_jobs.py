@@ -199,3 +199,23 @@ def approximate_neighbours(spark: SparkSession, folder: str, k: int = 10) -> Dat
     from cadenza.operators.approximate import approximate_neighbours as approx
 
     return approx(prepared_catalog(spark, folder), k)
+
+
+def _judged(spark: SparkSession, folder: str) -> DataFrame:
+    from cadenza.operators.relevance import judge_requests
+
+    parsed, searches, playlists, _ = _answers(spark, folder)
+    both = searches.select("request_id", "rank", "title").unionByName(playlists.select("request_id", "rank", "title"))
+    return judge_requests(parsed, req.outcomes(parsed, both.select("request_id", "rank")), both)
+
+
+def search_relevance_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every answered search and playlist request, judged by the client's next request."""
+    return _judged(spark, folder)
+
+
+def daily_relevance(spark: SparkSession, folder: str) -> DataFrame:
+    """Satisfaction per UTC day and route, from the judged requests."""
+    from cadenza.operators.relevance import daily_relevance as summarize
+
+    return summarize(_judged(spark, folder))
