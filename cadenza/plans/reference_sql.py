@@ -182,3 +182,123 @@ UNION ALL
 SELECT track_id, 'change', change_id, track_name, artists, album_name, track_genre, popularity, explicit
 FROM winners WHERE op = 'upsert'
 """
+
+CLIENT_DAILY_VOLUME_SQL = """
+WITH per_client AS (
+  SELECT client_id, received_at::DATE AS day, route, count(*) AS n_requests
+  FROM (SELECT DISTINCT * FROM api_requests) GROUP BY ALL
+)
+SELECT client_id, day, route, n_requests,
+       n_requests / sum(n_requests) OVER (PARTITION BY day, route) AS share
+FROM per_client
+"""
+
+GENRE_CHARTS_SQL = PREPARED_CTES + """
+SELECT token, rank, row_no, title, artist, popularity FROM (
+  SELECT token, (row_number() OVER (PARTITION BY token ORDER BY popularity DESC, row_no))::INTEGER AS rank,
+         row_no, track_name AS title, artists AS artist, popularity
+  FROM (SELECT DISTINCT unnest(genres_token) AS token, row_no, track_name, artists, popularity FROM prepared)
+  WHERE token <> ''
+) WHERE rank <= 10
+"""
+
+
+def _numbers(columns) -> str:
+    return "[" + ", ".join(f"{{'column_name': '{c}', 'v': {c}::DOUBLE}}" for c in columns) + "]"
+
+
+FEATURE_STATISTICS_SQL = PREPARED_CTES + f"""
+SELECT cell.column_name, count(cell.v) AS n, avg(cell.v) AS mean, stddev_pop(cell.v) AS stddev,
+       min(cell.v) AS min, max(cell.v) AS max
+FROM (SELECT unnest({_numbers(_NUMERIC)}) AS cell FROM prepared)
+GROUP BY cell.column_name
+"""
+
+_RAW_COLUMNS = ["row_no", "track_id", "artists", "album_name", "track_name", "popularity", "duration_ms",
+                "explicit", "danceability", "energy", "key", "loudness", "mode", "speechiness",
+                "acousticness", "instrumentalness", "liveness", "valence", "tempo", "time_signature",
+                "track_genre"]
+
+
+def _texts(columns) -> str:
+    return "[" + ", ".join(f"{{'column_name': '{c}', 'value': {c}::VARCHAR}}" for c in columns) + "]"
+
+
+CATALOG_QUALITY_REPORT_SQL = f"""
+SELECT cell.column_name, count(*) AS n_lines, count(*) FILTER (WHERE cell.value IS NULL) AS n_null,
+  count(*) FILTER (WHERE cell.value IS NOT NULL AND cell.column_name IN ({", ".join(repr(c) for c in _NUMERIC)})
+                   AND NOT {_valid("cell.value")}) AS n_invalid,
+  count(DISTINCT cell.value) AS n_distinct
+FROM (SELECT unnest({_texts(_RAW_COLUMNS)}) AS cell FROM track_rows)
+GROUP BY cell.column_name
+"""
+
+# Outer whitespace of request texts: the characters Python's str.strip() removes.
+_REQUEST_SPACE = (
+    "\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
+)
+
+# Search and playlist requests, one per id: the body's field as stripped text, or malformed.
+PARSED_CTES = f"""
+WITH logged AS (
+  SELECT request_id, received_at, client_id, route, body,
+         CASE route WHEN '/search_song' THEN '$.query' ELSE '$.song' END AS path
+  FROM (SELECT DISTINCT * FROM api_requests) WHERE route IN ('/search_song', '/generate_playlist')
+),
+objects AS (
+  SELECT *, CASE WHEN coalesce(json_valid(body), false) THEN body::JSON END AS doc FROM logged
+),
+fields AS (
+  SELECT *, coalesce(json_type(doc) = 'OBJECT', false) AS is_object, json_extract(doc, path) AS value FROM objects
+),
+parsed AS (
+  SELECT request_id, received_at, client_id, route,
+    CASE WHEN NOT is_object OR (value IS NOT NULL AND json_type(value) <> 'VARCHAR') THEN NULL
+         WHEN value IS NULL THEN ''
+         ELSE regexp_replace(json_extract_string(value, '$'), '\\A[{_REQUEST_SPACE}]+|[{_REQUEST_SPACE}]+\\z', '', 'g')
+    END AS text,
+    NOT is_object OR (value IS NOT NULL AND json_type(value) <> 'VARCHAR') AS malformed
+  FROM fields
+)
+"""
+
+PARSE_REQUEST_LOG_SQL = PARSED_CTES + """
+SELECT request_id, received_at, client_id, route, text, malformed, coalesce(text = '', false) AS blank FROM parsed
+"""
+
+POPULAR_SEARCH_TEXTS_SQL = PARSED_CTES + """
+SELECT day, rank, text, n_requests FROM (
+  SELECT day, (row_number() OVER (PARTITION BY day ORDER BY n_requests DESC, text))::INTEGER AS rank, text, n_requests
+  FROM (SELECT received_at::DATE AS day, text, count(*) AS n_requests FROM parsed
+        WHERE route = '/search_song' AND NOT malformed AND text <> '' GROUP BY ALL)
+) WHERE rank <= 20
+"""
+
+# Title patterns as LIKE patterns with '\\' as escape: '%' and '_' stay wildcards, an escaped
+# '%', '_' or backslash stays as written, and any other backslash is doubled to stand for itself.
+_MATCHES = """
+searches AS (
+  SELECT request_id, client_id, received_at, text,
+    '%' || array_to_string(list_transform(
+      regexp_extract_all(text, '\\\\[%_\\\\]|\\\\|[^\\\\]'),
+      lambda t: CASE WHEN t = '\\' THEN '\\\\' ELSE t END), '') || '%' AS pattern
+  FROM parsed WHERE route = '/search_song' AND NOT malformed
+),
+match_counts AS (
+  SELECT s.request_id, count(p.row_no) AS n_matches
+  FROM searches s LEFT JOIN prepared p ON p.track_name LIKE s.pattern ESCAPE '\\'
+  GROUP BY s.request_id
+)
+"""
+
+SEARCH_MATCH_COUNTS_SQL = PREPARED_CTES.rstrip() + "," + PARSED_CTES.strip()[len("WITH"):] + "," + _MATCHES + """
+SELECT request_id, n_matches FROM match_counts
+"""
+
+ZERO_RESULT_QUERIES_SQL = PREPARED_CTES.rstrip() + "," + PARSED_CTES.strip()[len("WITH"):] + "," + _MATCHES + """
+SELECT text, count(*) AS n_requests, count(DISTINCT client_id) AS n_clients, min(received_at) AS first_seen
+FROM searches JOIN match_counts USING (request_id)
+WHERE n_matches = 0 AND text <> ''
+GROUP BY text
+"""

@@ -29,6 +29,14 @@ CASES = {
     "change_time_conflicts": (change_jobs.change_time_conflicts, reference_sql.CHANGE_TIME_CONFLICTS_SQL),
     "change_rejects": (change_jobs.change_rejects, reference_sql.CHANGE_REJECTS_SQL),
     "apply_track_changes": (change_jobs.apply_track_changes, reference_sql.APPLY_TRACK_CHANGES_SQL),
+    "client_daily_volume": (serving_jobs.client_daily_volume, reference_sql.CLIENT_DAILY_VOLUME_SQL),
+    "genre_charts": (catalog_jobs.genre_charts, reference_sql.GENRE_CHARTS_SQL),
+    "feature_statistics": (catalog_jobs.feature_statistics, reference_sql.FEATURE_STATISTICS_SQL),
+    "catalog_quality_report": (catalog_jobs.catalog_quality_report, reference_sql.CATALOG_QUALITY_REPORT_SQL),
+    "parse_request_log": (serving_jobs.parse_request_log, reference_sql.PARSE_REQUEST_LOG_SQL),
+    "popular_search_texts": (serving_jobs.popular_search_texts, reference_sql.POPULAR_SEARCH_TEXTS_SQL),
+    "search_match_counts": (serving_jobs.search_match_counts, reference_sql.SEARCH_MATCH_COUNTS_SQL),
+    "zero_result_queries": (serving_jobs.zero_result_queries, reference_sql.ZERO_RESULT_QUERIES_SQL),
 }
 
 
