@@ -302,3 +302,70 @@ FROM searches JOIN match_counts USING (request_id)
 WHERE n_matches = 0 AND text <> ''
 GROUP BY text
 """
+
+# Prepared catalog, parsed requests, search patterns and match counts in one WITH list.
+_SERVING_CTES = PREPARED_CTES.rstrip() + "," + PARSED_CTES.strip()[len("WITH"):] + "," + _MATCHES + """,
+matched AS (
+  SELECT s.request_id, (row_number() OVER (PARTITION BY s.request_id ORDER BY p.popularity DESC, p.row_no))::INTEGER AS rank,
+         p.row_no, p.track_name AS title, p.artists AS artist, p.popularity
+  FROM searches s JOIN prepared p ON p.track_name LIKE s.pattern ESCAPE '\\'
+),
+playlists AS (
+  SELECT request_id, text FROM parsed WHERE route = '/generate_playlist' AND NOT malformed AND text <> ''
+),
+seeds AS (
+  SELECT l.request_id, arg_min(p.row_no, (-p.popularity, p.row_no)) AS seed_row_no, count(p.row_no) AS n_candidates
+  FROM playlists l LEFT JOIN prepared p ON p.track_name = l.text GROUP BY l.request_id
+)
+"""
+
+SEARCH_REQUEST_LOG_SQL = _SERVING_CTES + """
+SELECT request_id, rank, row_no, title, artist, popularity FROM matched WHERE rank <= 10
+"""
+
+SEARCH_RESULT_LABELS_SQL = _SERVING_CTES + """
+SELECT request_id, rank, title || ' - ' || artist AS label FROM matched WHERE rank <= 10
+"""
+
+SEARCH_TITLES_LITERAL_SQL = _SERVING_CTES + """
+SELECT request_id, rank, row_no, title, artist, popularity FROM (
+  SELECT s.request_id, (row_number() OVER (PARTITION BY s.request_id ORDER BY p.popularity DESC, p.row_no))::INTEGER AS rank,
+         p.row_no, p.track_name AS title, p.artists AS artist, p.popularity
+  FROM searches s JOIN prepared p ON contains(p.track_name, s.text)
+) WHERE rank <= 10
+"""
+
+SEED_RESOLUTION_SQL = _SERVING_CTES + """
+SELECT request_id, seed_row_no, n_candidates FROM seeds
+"""
+
+RESOLVE_LABELS_SQL = _SERVING_CTES + """
+SELECT l.request_id,
+       CASE WHEN EXISTS (SELECT 1 FROM prepared p WHERE p.track_name = l.text) THEN 'title' ELSE 'label' END AS matched_by,
+       coalesce((SELECT any_value(p.track_name) FROM prepared p WHERE p.track_name = l.text),
+                (SELECT arg_min(p.track_name, (-p.popularity, p.row_no)) FROM prepared p
+                 WHERE p.track_name || ' - ' || p.artists = l.text)) AS title
+FROM playlists l
+WHERE EXISTS (SELECT 1 FROM prepared p WHERE p.track_name = l.text OR p.track_name || ' - ' || p.artists = l.text)
+"""
+
+# A playlist answer holds up to ten rows whose title differs from the seed's.
+REQUEST_OUTCOMES_SQL = _SERVING_CTES + """
+, answered AS (
+  SELECT request_id, least(10, n_matches) AS n FROM match_counts
+  UNION ALL
+  SELECT request_id, CASE WHEN seed_row_no IS NULL THEN 0
+                          ELSE least(10, (SELECT count(*) FROM prepared) - n_candidates) END FROM seeds
+)
+SELECT q.request_id, q.route,
+  CASE WHEN q.malformed THEN 'malformed' WHEN q.text = '' THEN 'invalid'
+       WHEN a.n > 0 THEN 'ok' ELSE 'not_found' END AS status,
+  (CASE WHEN NOT q.malformed AND q.text <> '' AND a.n > 0 THEN a.n ELSE 0 END)::INTEGER AS n_results
+FROM parsed q LEFT JOIN answered a USING (request_id)
+"""
+
+DAILY_OUTCOME_COUNTS_SQL = "WITH outcome AS (" + REQUEST_OUTCOMES_SQL + """)
+SELECT q.received_at::DATE AS day, q.route, o.status, count(*) AS n_requests
+FROM outcome o JOIN (SELECT DISTINCT request_id, route, received_at FROM api_requests) q USING (request_id, route)
+GROUP BY ALL
+"""
