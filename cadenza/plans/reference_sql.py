@@ -369,3 +369,101 @@ SELECT q.received_at::DATE AS day, q.route, o.status, count(*) AS n_requests
 FROM outcome o JOIN (SELECT DISTINCT request_id, route, received_at FROM api_requests) q USING (request_id, route)
 GROUP BY ALL
 """
+
+_NUMERIC_LIST = "[" + ", ".join(f"{c}::DOUBLE" for c in _FEATURES) + "]"
+
+# Left-to-right sum of a list of doubles, as the feature vectors are added up.
+_SUM = "list_reduce({xs}, lambda acc, x: acc + x)"
+
+# Prepared rows with the vocabulary, feature vectors and their norms.
+_FEATURED = """,
+vocab AS (
+  SELECT token, (row_number() OVER (ORDER BY term_count DESC, token) - 1)::INTEGER AS position
+  FROM (SELECT token, count(*) AS term_count FROM (SELECT unnest(genres_token) AS token FROM prepared) GROUP BY token)
+),
+vocab_list AS (SELECT list(token ORDER BY position) AS tokens FROM vocab),
+featured AS (
+  SELECT p.*,
+    list_transform(v.tokens, lambda t: len(list_filter(p.genres_token, lambda g: g = t))::DOUBLE) || """ + _NUMERIC_LIST + """
+      AS features_list
+  FROM prepared p, vocab_list v
+),
+normed AS (
+  SELECT *, sqrt(""" + _SUM.format(xs="list_transform(features_list, lambda x: x * x)") + """) AS norm FROM featured
+)
+"""
+
+
+def _cosine(a: str, b: str) -> str:
+    dot = _SUM.format(xs=f"list_transform(list_zip({a}.features_list, {b}.features_list), lambda z: z[1] * z[2])")
+    return f"CASE WHEN {a}.norm = 0 OR {b}.norm = 0 THEN 0.0 ELSE {dot} / ({a}.norm * {b}.norm) END"
+
+
+TOKENIZE_GENRES_SQL = f"""
+SELECT row_no,
+  CASE WHEN regexp_replace(lower(track_genre), '{_WHITESPACE}+$', '') = '' AND length(track_genre) > 0
+       THEN []::VARCHAR[]
+       ELSE regexp_split_to_array(regexp_replace(lower(track_genre), '{_WHITESPACE}+$', ''), '{_WHITESPACE}') END AS tokens
+FROM track_rows WHERE track_genre IS NOT NULL
+"""
+
+GENRE_COUNT_VECTORS_SQL = PREPARED_CTES.rstrip() + _FEATURED + """
+SELECT p.row_no, v.position, count(*)::DOUBLE AS count
+FROM (SELECT row_no, unnest(genres_token) AS token FROM prepared) p JOIN vocab v USING (token)
+GROUP BY ALL
+"""
+
+NUMERIC_FEATURE_VECTORS_SQL = PREPARED_CTES + f"""
+SELECT row_no, {_NUMERIC_LIST} AS numeric_features FROM prepared
+"""
+
+# The default seed title of the single-title jobs.
+_SEED_TITLE = "Velvet Lantern Parade"
+
+_SEED = f""",
+seed AS (
+  SELECT * FROM normed WHERE track_name = '{_SEED_TITLE}'
+  ORDER BY popularity DESC, row_no LIMIT 1
+)
+"""
+
+SEED_SIMILARITY_SCORES_SQL = PREPARED_CTES.rstrip() + _FEATURED.rstrip() + _SEED + f"""
+SELECT c.row_no, c.track_name AS title, {_cosine("s", "c")} AS similarity
+FROM seed s JOIN normed c ON c.track_name <> s.track_name
+"""
+
+RECOMMEND_FOR_TITLE_SQL = PREPARED_CTES.rstrip() + _FEATURED.rstrip() + _SEED + f"""
+SELECT rank, row_no, title, artist, similarity FROM (
+  SELECT (row_number() OVER (ORDER BY similarity DESC, popularity DESC, row_no))::INTEGER AS rank, * FROM (
+    SELECT c.row_no, c.track_name AS title, c.artists AS artist, c.popularity, {_cosine("s", "c")} AS similarity
+    FROM seed s JOIN normed c ON c.track_name <> s.track_name
+  )
+) WHERE rank <= 10
+"""
+
+# Every distinct title's best row as a seed, scored against rows with another title.
+_SEEDS_BY_TITLE = """,
+title_seeds AS (
+  SELECT * FROM normed {where} QUALIFY row_number() OVER (PARTITION BY track_name ORDER BY popularity DESC, row_no) = 1
+),
+seed_scores AS (
+  SELECT s.track_name AS seed_title, c.row_no, c.track_name AS title, c.artists AS artist, c.popularity,
+         """ + _cosine("s", "c") + """ AS similarity
+  FROM title_seeds s JOIN normed c ON c.track_name <> s.track_name
+),
+ranked AS (
+  SELECT *, (row_number() OVER (PARTITION BY seed_title ORDER BY similarity DESC, popularity DESC, row_no))::INTEGER AS rank
+  FROM seed_scores
+)
+"""
+
+ITEM_NEIGHBOURS_SQL = PREPARED_CTES.rstrip() + _FEATURED.rstrip() + _SEEDS_BY_TITLE.format(where="") + """
+SELECT seed_title, rank, row_no, title, similarity FROM ranked WHERE rank <= 10
+"""
+
+RECOMMEND_REQUEST_LOG_SQL = _SERVING_CTES.rstrip() + _FEATURED.rstrip() + _SEEDS_BY_TITLE.format(
+    where="WHERE track_name IN (SELECT text FROM playlists)") + """
+SELECT l.request_id, r.rank, r.row_no, r.title, r.artist, r.similarity
+FROM playlists l JOIN ranked r ON r.seed_title = l.text
+WHERE r.rank <= 10
+"""

@@ -44,6 +44,13 @@ CASES = {
     "resolve_labels": (serving_jobs.resolve_labels, reference_sql.RESOLVE_LABELS_SQL),
     "request_outcomes": (serving_jobs.request_outcomes, reference_sql.REQUEST_OUTCOMES_SQL),
     "daily_outcome_counts": (serving_jobs.daily_outcome_counts, reference_sql.DAILY_OUTCOME_COUNTS_SQL),
+    "tokenize_genres": (catalog_jobs.tokenize_genres, reference_sql.TOKENIZE_GENRES_SQL),
+    "genre_count_vectors": (catalog_jobs.genre_count_vectors, reference_sql.GENRE_COUNT_VECTORS_SQL),
+    "numeric_feature_vectors": (catalog_jobs.numeric_feature_vectors, reference_sql.NUMERIC_FEATURE_VECTORS_SQL),
+    "seed_similarity_scores": (catalog_jobs.seed_similarity_scores, reference_sql.SEED_SIMILARITY_SCORES_SQL),
+    "recommend_for_title": (serving_jobs.recommend_for_title, reference_sql.RECOMMEND_FOR_TITLE_SQL),
+    "item_neighbours": (serving_jobs.item_neighbours, reference_sql.ITEM_NEIGHBOURS_SQL),
+    "recommend_request_log": (serving_jobs.recommend_request_log, reference_sql.RECOMMEND_REQUEST_LOG_SQL),
 }
 
 
