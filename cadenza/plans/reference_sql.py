@@ -339,7 +339,7 @@ SEED_RESOLUTION_SQL = _SERVING_CTES + """
 SELECT request_id, seed_row_no, n_candidates FROM seeds
 """
 
-RESOLVE_LABELS_SQL = _SERVING_CTES + """
+_RESOLVED = """
 SELECT l.request_id,
        CASE WHEN EXISTS (SELECT 1 FROM prepared p WHERE p.track_name = l.text) THEN 'title' ELSE 'label' END AS matched_by,
        coalesce((SELECT any_value(p.track_name) FROM prepared p WHERE p.track_name = l.text),
@@ -349,6 +349,8 @@ FROM playlists l
 WHERE EXISTS (SELECT 1 FROM prepared p WHERE p.track_name = l.text OR p.track_name || ' - ' || p.artists = l.text)
 """
 
+RESOLVE_LABELS_SQL = _SERVING_CTES + _RESOLVED
+
 # A playlist answer holds up to ten rows whose title differs from the seed's.
 REQUEST_OUTCOMES_SQL = _SERVING_CTES + """
 , answered AS (
@@ -467,3 +469,62 @@ SELECT l.request_id, r.rank, r.row_no, r.title, r.artist, r.similarity
 FROM playlists l JOIN ranked r ON r.seed_title = l.text
 WHERE r.rank <= 10
 """
+
+SEARCH_THEN_RECOMMEND_SQL = _SERVING_CTES.rstrip() + _FEATURED.rstrip() + ",\nresolved AS (" + _RESOLVED + ")" + \
+    _SEEDS_BY_TITLE.format(where="WHERE track_name IN (SELECT title FROM resolved)") + """
+SELECT v.request_id, r.rank, r.row_no, r.title, r.artist, r.similarity
+FROM resolved v JOIN ranked r ON r.seed_title = v.title
+WHERE r.rank <= 10
+"""
+
+# Answers to every logged search and playlist request, as a stream of the log ends up with.
+ANSWER_REQUEST_STREAM_SQL = _SERVING_CTES.rstrip() + _FEATURED.rstrip() + _SEEDS_BY_TITLE.format(
+    where="WHERE track_name IN (SELECT text FROM playlists)") + """
+SELECT request_id, 'search' AS kind, rank, row_no, title, artist FROM matched WHERE rank <= 10
+UNION ALL
+SELECT l.request_id, 'playlist', r.rank, r.row_no, r.title, r.artist
+FROM playlists l JOIN ranked r ON r.seed_title = l.text
+WHERE r.rank <= 10
+"""
+
+_REQUIRED = ["track_name", "artists", "track_genre"] + _NUMERIC
+
+VALIDATE_CATALOG_SCHEMA_SQL = f"""
+SELECT name AS column_name,
+       name IN (SELECT column_name FROM information_schema.columns WHERE table_name = 'track_rows') AS present
+FROM unnest([{", ".join(repr(c) for c in _REQUIRED)}]) AS t(name)
+"""
+
+_PREPARED_COLUMNS = ("row_no, track_id, track_name, artists, album_name, explicit, track_genre, "
+                     + ", ".join(_FEATURES + ["instrumentalness", "tempo", "time_signature"])
+                     + ", genres_token, features_list")
+
+PREPARE_CATALOG_SQL = PREPARED_CTES.rstrip() + _FEATURED + f"""
+SELECT {_PREPARED_COLUMNS} FROM featured
+"""
+
+_RAW_NON_KEY = [c for c in _RAW_COLUMNS if c != "row_no"]
+
+# Catalog lines after the change feed: untouched lines, then each winning upsert as a line
+# whose row_no is minus its change_id; preparation then runs over them as over track_rows.
+REFRESH_CATALOG_SQL = _WINNERS.rstrip() + f""",
+lines AS (
+  SELECT * FROM track_rows WHERE track_id NOT IN (SELECT track_id FROM winners)
+  UNION ALL BY NAME
+  SELECT -change_id AS row_no, {", ".join(_RAW_NON_KEY)} FROM winners WHERE op = 'upsert'
+),""" + PREPARED_CTES.strip()[len("WITH"):].replace("FROM track_rows", "FROM lines") + _FEATURED + f"""
+SELECT {_PREPARED_COLUMNS} FROM featured
+"""
+
+CATALOG_TITLE_DIFF_SQL = f"""
+WITH before_rows AS ({PREPARE_CATALOG_SQL}),
+after_rows AS ({REFRESH_CATALOG_SQL}),
+b AS (SELECT * FROM before_rows QUALIFY row_number() OVER (PARTITION BY track_name ORDER BY popularity DESC, row_no) = 1),
+a AS (SELECT * FROM after_rows QUALIFY row_number() OVER (PARTITION BY track_name ORDER BY popularity DESC, row_no) = 1)
+SELECT coalesce(a.track_name, b.track_name) AS title,
+  CASE WHEN b.track_name IS NULL THEN 'added' WHEN a.track_name IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  b.popularity AS popularity_before, a.popularity AS popularity_after
+FROM b FULL JOIN a ON a.track_name = b.track_name
+WHERE b.track_name IS NULL OR a.track_name IS NULL OR a.popularity <> b.popularity
+   OR a.artists <> b.artists OR a.features_list <> b.features_list
+"""

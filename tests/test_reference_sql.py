@@ -51,6 +51,11 @@ CASES = {
     "recommend_for_title": (serving_jobs.recommend_for_title, reference_sql.RECOMMEND_FOR_TITLE_SQL),
     "item_neighbours": (serving_jobs.item_neighbours, reference_sql.ITEM_NEIGHBOURS_SQL),
     "recommend_request_log": (serving_jobs.recommend_request_log, reference_sql.RECOMMEND_REQUEST_LOG_SQL),
+    "search_then_recommend": (serving_jobs.search_then_recommend, reference_sql.SEARCH_THEN_RECOMMEND_SQL),
+    "validate_catalog_schema": (catalog_jobs.validate_catalog_schema, reference_sql.VALIDATE_CATALOG_SCHEMA_SQL),
+    "prepare_catalog": (catalog_jobs.prepare_catalog, reference_sql.PREPARE_CATALOG_SQL),
+    "refresh_catalog": (change_jobs.refresh_catalog, reference_sql.REFRESH_CATALOG_SQL),
+    "catalog_title_diff": (change_jobs.catalog_title_diff, reference_sql.CATALOG_TITLE_DIFF_SQL),
 }
 
 
