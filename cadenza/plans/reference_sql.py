@@ -528,3 +528,50 @@ FROM b FULL JOIN a ON a.track_name = b.track_name
 WHERE b.track_name IS NULL OR a.track_name IS NULL OR a.popularity <> b.popularity
    OR a.artists <> b.artists OR a.features_list <> b.features_list
 """
+
+_GENRE_TOKENS = f"""CASE WHEN regexp_replace(lower(track_genre), '{_WHITESPACE}+$', '') = '' AND length(track_genre) > 0
+         THEN []::VARCHAR[]
+         ELSE regexp_split_to_array(regexp_replace(lower(track_genre), '{_WHITESPACE}+$', ''), '{_WHITESPACE}') END"""
+
+FEATURIZE_WITH_SAVED_VOCABULARY_SQL = PREPARED_CTES.rstrip() + _FEATURED.rstrip() + "," + \
+    _WINNERS.strip()[len("WITH"):] + f""",
+upserts AS (
+  SELECT track_id, track_genre, {", ".join(_as_float(c) for c in _FEATURES)}
+  FROM winners
+  WHERE op = 'upsert' AND {" AND ".join(f"{c} IS NOT NULL" for c in _RAW_NON_KEY)}
+    AND {" AND ".join(_valid(c) for c in _FEATURES)}
+)
+SELECT u.track_id,
+  list_transform(v.tokens, lambda t: len(list_filter({_GENRE_TOKENS.replace("track_genre", "u.track_genre")}, lambda g: g = t))::DOUBLE)
+    || {_NUMERIC_LIST.replace("::DOUBLE", "::FLOAT::DOUBLE")} AS features_list
+FROM upserts u, vocab_list v
+"""
+
+# Playlists over standardized numeric positions: (x - mean) / population stddev over the
+# prepared catalog, 0 where the stddev is 0; genre counts unchanged.
+_STANDARDIZED = """,
+numeric_cells AS (
+  SELECT n.row_no, i AS pos, n.features_list[len(n.features_list) - 11 + i] AS x
+  FROM normed n, (SELECT unnest(range(1, 12)) AS i)
+),
+position_stats AS (
+  SELECT pos, avg(x) AS mean, stddev_pop(x) AS sd FROM numeric_cells GROUP BY pos
+),
+scaled AS (
+  SELECT n.* REPLACE (
+    n.features_list[1:len(n.features_list) - 11] || list_transform(range(1, 12),
+      lambda i: CASE WHEN st.sds[i] = 0 THEN 0.0
+                     ELSE (n.features_list[len(n.features_list) - 11 + i] - st.means[i]) / st.sds[i] END) AS features_list)
+  FROM normed n, (SELECT list(mean ORDER BY pos) AS means, list(sd ORDER BY pos) AS sds FROM position_stats) st
+),
+rescaled AS (
+  SELECT * REPLACE (sqrt(""" + _SUM.format(xs="list_transform(features_list, lambda x: x * x)") + """) AS norm) FROM scaled
+)
+"""
+
+SCALED_RECOMMENDATIONS_SQL = _SERVING_CTES.rstrip() + _FEATURED.rstrip() + _STANDARDIZED.rstrip() + \
+    _SEEDS_BY_TITLE.replace("normed", "rescaled").format(where="WHERE track_name IN (SELECT text FROM playlists)") + """
+SELECT l.request_id, r.rank, r.row_no, r.title, r.artist, r.similarity
+FROM playlists l JOIN ranked r ON r.seed_title = l.text
+WHERE r.rank <= 10
+"""

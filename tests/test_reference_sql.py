@@ -56,6 +56,8 @@ CASES = {
     "prepare_catalog": (catalog_jobs.prepare_catalog, reference_sql.PREPARE_CATALOG_SQL),
     "refresh_catalog": (change_jobs.refresh_catalog, reference_sql.REFRESH_CATALOG_SQL),
     "catalog_title_diff": (change_jobs.catalog_title_diff, reference_sql.CATALOG_TITLE_DIFF_SQL),
+    "featurize_with_saved_vocabulary": (change_jobs.featurize_with_saved_vocabulary, reference_sql.FEATURIZE_WITH_SAVED_VOCABULARY_SQL),
+    "scaled_recommendations": (serving_jobs.scaled_recommendations, reference_sql.SCALED_RECOMMENDATIONS_SQL),
 }
 
 
