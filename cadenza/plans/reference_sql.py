@@ -1,4 +1,4 @@
-"""DuckDB SQL stating what several jobs return, over tables registered under their names.
+"""DuckDB SQL stating what the jobs return, over tables registered under their names.
 
 Tests run these next to the Spark jobs and compare the rows. The SQL is a statement
 of the result, not how Spark computes it: it sorts whole groups with window functions,
