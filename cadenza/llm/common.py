@@ -27,6 +27,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def window_hashes(words: Column, width: int) -> Column:
+    """A hash of every run of ``width`` neighbouring words, in order."""
+
+    def runs(h: Column) -> Column:
+        hashed = F.transform(h, lambda x, i: F.xxhash64(x, *[F.get(h, i + k) for k in range(1, width)]))
+        return F.slice(hashed, F.lit(1), F.greatest(F.lit(0), F.size(h) - (width - 1)))
+
+    return let(F.transform(words, lambda w: F.xxhash64(w)), runs)
+
+
 class Scratch:
     """Intermediate tables of one job, below the cluster's shared work folder.
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.common import Scratch, let, sized_join
+from cadenza.llm.common import Scratch, sized_join, window_hashes
 
 WINDOW = 8
 MIN_TOKENS = 5
@@ -46,19 +46,6 @@ def slot_values(text: str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"({_NAME}|{_UNIT}|{_NUMBER})"), F.lit(1))
 
 
-def _windows(tokens: Column, widths: list[int]) -> Column:
-    """(hash, place) of every window of the given widths."""
-
-    def of_width(t: Column, width: int) -> Column:
-        hashed = F.transform(
-            F.sequence(F.lit(1), F.size(t) - (width - 1)),
-            lambda i: F.struct(F.xxhash64(F.slice(t, i, width)).alias("window"), (i - 1).alias("place")),
-        )
-        return F.when(F.size(t) >= width, hashed).otherwise(F.array().cast("array<struct<window:bigint,place:int>>"))
-
-    return let(tokens, lambda t: F.concat(*[of_width(t, w) for w in widths]))
-
-
 def _slots_in_place(tokens: str, values: str) -> Column:
     """(place, value) of every slot of a text."""
     places = F.filter(F.transform(tokens, lambda t, i: F.when(t.isin(*_SLOTS), i)), lambda i: i.isNotNull())
@@ -76,21 +63,21 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, scratch: Scratch) ->
     widths = sorted(r[0] for r in items.select(F.least(F.size("tokens"), F.lit(WINDOW))).distinct().collect())
     if not widths:
         widths = [WINDOW]
+    width = F.least(F.size("tokens"), F.lit(WINDOW))
+    own_windows = F.coalesce(*[F.when(width == w, window_hashes(F.col("tokens"), w)) for w in widths])
     item_windows = scratch.store(
         items.select(
-            "item_id",
-            F.size("tokens").alias("n_tokens"),
-            F.explode(
-                F.coalesce(*[F.when(F.least(F.size("tokens"), F.lit(WINDOW)) == w, _windows(F.col("tokens"), [w])) for w in widths])
-            ).alias("w"),
-        ).select("item_id", F.col("w.window").alias("window"), F.col("w.place").alias("item_place"), (F.col("n_tokens") - F.least("n_tokens", F.lit(WINDOW)) + 1).alias("n_windows")),
+            "item_id", (F.size("tokens") - width + 1).alias("n_windows"), F.posexplode(own_windows).alias("item_place", "window")
+        ),
         "item-windows",
     )
-    doc_windows = docs.select("doc_id", template_tokens("text").alias("tokens")).select(
-        "doc_id", F.explode(_windows(F.col("tokens"), widths)).alias("w")
+    doc_windows = (
+        docs.select("doc_id", template_tokens("text").alias("tokens"))
+        .select("doc_id", F.explode(F.array(*[window_hashes(F.col("tokens"), w) for w in widths])).alias("windows"))
+        .select("doc_id", F.posexplode("windows").alias("place", "window"))
     )
     matches = scratch.store(
-        sized_join(doc_windows.select("doc_id", F.col("w.window").alias("window"), F.col("w.place").alias("place")), item_windows, "window").drop("window"),
+        sized_join(doc_windows, item_windows, "window").drop("window"),
         "matches",
     )
     covered = scratch.store(

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.common import Scratch, let, sized_join, words_of
+from cadenza.llm.common import Scratch, let, sized_join, window_hashes, words_of
 
 # The 15 most common words of English, German, French and Spanish running text.
 COMMON_WORDS = (
@@ -25,12 +25,15 @@ COMMON_WORDS = (
 ).split()
 WORD_BINS = tuple(dict.fromkeys(COMMON_WORDS))
 
-# Character classes; what none of them holds is counted as other.
-CHARACTER_CLASSES = (r"\p{Ll}", r"\p{Lu}", r"\p{Nd}", r".,;:'\"?()\-", r"\x20\x09-\x0D")
+# Characters are counted as capitals, digits, punctuation, symbols, white space and the rest, which in
+# running text is small letters.
+COUNTED_CLASSES = (r"\p{Lu}", r"\p{Nd}", r".,;:!'\"?()\-", r"#*$%&|<>")
 
 MIN_WORDS = 60
-MAX_CHARACTER_DISTANCE = 0.22
-MAX_WORD_DISTANCE = 0.45
+# Greatest distances: a limit for endless text, plus a part that shrinks with the root of the words,
+# as the scatter of small samples does.
+CHARACTER_LIMIT = (0.16, 0.8)
+WORD_LIMIT = (0.15, 1.5)
 # A language needs this share of the documents to serve as a reference, which bounds their number.
 MIN_LANGUAGE_SHARE = 0.01
 
@@ -58,13 +61,9 @@ def repeated_words(words: Column) -> Column:
             lambda acc: acc["n"],
         )
 
-    def windows(w: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(w) - (WINDOW - 1)), lambda i: F.xxhash64(F.slice(w, i, WINDOW)))
-
-    counted = let(
-        let(words, windows), lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h))
-    )
-    return F.when(F.size(words) > WINDOW, counted).otherwise(0).cast("long")
+    return let(
+        window_hashes(words, WINDOW), lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h))
+    ).cast("long")
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -83,19 +82,23 @@ def profile_texts(docs: DataFrame) -> DataFrame:
             *[F.size(found) - F.size(F.array_remove(found, w)) for w in WORD_BINS], F.size(words) - F.size(found)
         ),
     )
-    classes = [F.length(text) - F.length(F.regexp_replace(text, f"[{c}]+", "")) for c in CHARACTER_CLASSES]
-    other = F.length(F.regexp_replace(text, f"[{''.join(CHARACTER_CLASSES)}]+", ""))
-    return docs.select("doc_id", "lang", "text", words_of("text").alias("words")).select(
+    capitals, digits, punctuation, symbols = (
+        F.length(text) - F.length(F.regexp_replace(text, f"[{c}]+", "")) for c in COUNTED_CLASSES
+    )
+    word_chars = F.length(F.array_join(words, ""))
+    measured = docs.select("doc_id", "lang", "text", words_of("text").alias("words")).select(
         "doc_id",
         "lang",
         F.size(words).cast("long").alias("n_words"),
-        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.regexp_replace(text, "[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
+        word_chars.cast("long").alias("word_chars"),
+        symbols.cast("long").alias("n_symbols"),
         _repeated_lines(text).alias("n_dup_lines"),
         repeated_words(words).alias("n_repeat_words"),
-        F.array(*classes, other).alias("class_counts"),
+        F.array(capitals, digits, punctuation, symbols, F.length(text) - word_chars).alias("counted"),
         word_counts.alias("word_counts"),
     )
+    rest = F.col("word_chars") - F.aggregate(F.slice("counted", 1, len(COUNTED_CLASSES)), F.lit(0), lambda n, x: n + x)
+    return measured.select("*", F.concat("counted", F.array(rest.cast("int"))).alias("class_counts")).drop("counted")
 
 
 def base_failed() -> Column:
@@ -108,7 +111,7 @@ def language_references(profiles: DataFrame) -> list[tuple[list[float], list[flo
 
     At most ``1 / MIN_LANGUAGE_SHARE`` short lists reach the driver.
     """
-    n_classes, n_words = len(CHARACTER_CLASSES) + 1, len(WORD_BINS) + 1
+    n_classes, n_words = len(COUNTED_CLASSES) + 2, len(WORD_BINS) + 1
     sound = profiles.where(F.col("lang").isNotNull() & ~base_failed())
     rows = (
         sound.groupBy("lang")
@@ -149,10 +152,14 @@ def judge_quality(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """
     profiles = scratch.store(profile_texts(docs), "profiles")
     references = language_references(profiles)
+
+    def limit(of: tuple[float, float]) -> Column:
+        return of[0] + of[1] / F.sqrt("n_words")
+
     if references:
         near = [
             F.struct(
-                F.greatest(characters / MAX_CHARACTER_DISTANCE, words / MAX_WORD_DISTANCE).alias("excess"),
+                F.greatest(characters / limit(CHARACTER_LIMIT), words / limit(WORD_LIMIT)).alias("excess"),
                 characters.alias("character_distance"),
                 words.alias("word_distance"),
             )

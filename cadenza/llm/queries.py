@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import decontamination, mixing, near_duplicates, quality_rules, secret_scan
+from cadenza.llm import (
+    decontamination,
+    language_id,
+    licences,
+    main_text,
+    mixing,
+    near_duplicates,
+    quality_model,
+    quality_rules,
+    secret_scan,
+    toxicity,
+)
 from cadenza.llm.common import Scratch, sized_join
 from cadenza.sources.tables import read_table
 
@@ -53,3 +64,30 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its source's target and the words the mix takes from it."""
     plan = mixing.mixing_plan(read_table(spark, folder, "documents"), Scratch(spark, "mix"))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def licence_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that is, or holds a line that is, a known licence or licence notice."""
+    return licences.find_licences(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic."""
+    return toxicity.score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected grade: 0 poor, 1 sound but toxic, 2 sound."""
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
+    ratings = read_table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
+    return quality_model.grade_documents(read_table(spark, folder, "documents"), ratings)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text."""
+    return main_text.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language."""
+    return language_id.predict_languages(read_table(spark, folder, "documents"), language_id.vocabulary_bytes())
