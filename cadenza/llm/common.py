@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +69,12 @@ def sized_join(large: DataFrame, stored: DataFrame, on: str | list[str], how: st
     return large.join(F.broadcast(stored) if small else stored, on, how)
 
 
+def small_slices(column: pd.Series, rows: int = 200) -> Iterator[pd.Series]:
+    """Parts of a batch, so that what a task holds per word stays small beside the texts."""
+    for start in range(0, len(column), rows):
+        yield column.iloc[start : start + rows]
+
+
 def is_held_out(doc_id: str | Column) -> Column:
     """True for the third of documents, by checksum of the id, whose labels no model may see."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id

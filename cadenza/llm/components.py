@@ -26,7 +26,7 @@ def connected_classes(links: DataFrame, scratch: Scratch, name: str) -> DataFram
             .agg(F.min("label").alias("offer"))
         )
         lowered = scratch.store(
-            labels.join(offered, "id").select("id", "label", F.least("label", "offer").alias("next")), f"{name}-{step}a"
+            sized_join(offered, labels, "id").select("id", "label", F.least("label", "offer").alias("next")), f"{name}-{step}a"
         )
         target = lowered.select(F.col("id").alias("next"), F.col("next").alias("jump"))
         labels_next = scratch.store(

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from cadenza.llm.common import bounded_sample, is_held_out
+from cadenza.llm.common import bounded_sample, is_held_out, small_slices
 
 UNDETERMINED = "und"
 SMOOTHING = 0.1
@@ -136,21 +136,22 @@ def identify(docs: DataFrame, languages: list[str], pieces: dict[str, tuple]) ->
         places: dict[str, int] = {}
         scores = np.empty((0, len(languages)))
         for texts in batches:
-            if len(places) > REMEMBERED_WORDS:
-                places, scores = {}, scores[:0]
-            words = [_LETTERS.findall(t) if t else [] for t in texts]
-            new = list({w for ws in words for w in ws}.difference(places))
-            if new and languages:
-                places.update(zip(new, range(len(scores), len(scores) + len(new)), strict=True))
-                scores = np.concatenate([scores, table.word_scores(new)])
             rows = []
-            for ws in words:
-                if not ws or not languages:
-                    rows.append((UNDETERMINED, 0.0))
-                    continue
-                total = scores[[places[w] for w in ws]].sum(0)
-                best = int(total.argmax())
-                rows.append((languages[best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())))
+            for part in small_slices(texts, 1000):
+                if len(places) > REMEMBERED_WORDS:
+                    places, scores = {}, scores[:0]
+                words = [_LETTERS.findall(t) if t else [] for t in part]
+                new = list({w for ws in words for w in ws}.difference(places))
+                if new and languages:
+                    places.update(zip(new, range(len(scores), len(scores) + len(new)), strict=True))
+                    scores = np.concatenate([scores, table.word_scores(new)])
+                for ws in words:
+                    if not ws or not languages:
+                        rows.append((UNDETERMINED, 0.0))
+                        continue
+                    total = scores[[places[w] for w in ws]].sum(0)
+                    best = int(total.argmax())
+                    rows.append((languages[best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())))
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
     return docs.select("doc_id", predicted("text").alias("p")).select("doc_id", "p.lang_pred", "p.score")

@@ -11,8 +11,9 @@ connected group of links.
    the similarity. A shingle stops once its next arrival is later than the last slot taken.
 3. Bands of slots are keys. Sorted by key, runs of documents are compared by signature in bounded
    blocks, and each document names its nearest partners in other classes.
-4. Named pairs are verified on their whole shingle sets and linked. This repeats, with more partners
-   each time, until no unverified pair of different classes remains in any block.
+4. Named pairs are verified on their whole shingle sets and linked. This repeats, with one more partner
+   each time, until a round links nothing new. Pairs grow with the documents, not with the square of a
+   group, because a class that is linked already names no more pairs within itself.
 
 Defined results: texts of one to four words are one shingle; texts without words (NULL, empty) stand
 alone; rows that repeat a doc_id count as one document.
@@ -27,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.common import Scratch, sized_join
+from cadenza.llm.common import Scratch, sized_join, small_slices
 from cadenza.llm.components import connected_classes
 
 SHINGLE = 5
@@ -35,11 +36,10 @@ THRESHOLD = 0.8
 SLOTS = 120
 BAND = 6
 BLOCK = 256
+FIRST_PARTNERS = 2
 HUBS = 16
 # Signatures of 120 slots scatter by 0.04 around 0.8: a pair this far below is no candidate.
-CANDIDATE = 0.64
-
-_WORD_GAPS = {ord(c): " " for c in "\t\n\x0b\x0c\r"}
+CANDIDATE = 0.7
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -49,41 +49,44 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_sets(texts: pd.Series) -> list[tuple[np.ndarray, np.ndarray]]:
+def shingle_sets(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct shingle hashes of each text, sorted, with their weights."""
-    words = [[w for w in t.translate(_WORD_GAPS).split(" ") if w] if t else [] for t in texts]
-    flat = np.array([w for ws in words for w in ws] or [""], dtype=object)
-    hashes = pd.util.hash_array(flat, categorize=False)
-    sets, start = [], 0
-    for ws in words:
-        own = hashes[start : start + len(ws)]
-        start += len(ws)
-        if not ws:
-            sets.append((np.empty(0, np.uint64), np.empty(0)))
-            continue
-        width = min(SHINGLE, len(ws))
-        n = len(ws) - width + 1
-        rolled = np.zeros(n, np.uint64)
-        for k in range(width):
-            rolled = _mix(rolled + own[k : k + n] + np.uint64(k + 1))
-        found, counts = np.unique(rolled, return_counts=True)
-        sets.append((found, 1 + np.log(counts)))
-    return sets
+    for part in small_slices(texts):
+        words = [t.split() if t else [] for t in part]
+        hashes = pd.util.hash_array(np.array([w for ws in words for w in ws] or [""], dtype=object), categorize=False)
+        start = 0
+        for n_words in map(len, words):
+            own = hashes[start : start + n_words]
+            start += n_words
+            width = min(SHINGLE, n_words)
+            n = n_words - width + 1 if n_words else 0
+            rolled = np.zeros(n, np.uint64)
+            for k in range(width):
+                rolled = _mix(rolled + own[k : k + n] + np.uint64(k + 1))
+            found, counts = np.unique(rolled, return_counts=True)
+            yield found, 1 + np.log(counts)
 
 
 def signature(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each slot, the shingle whose arrival came first."""
+    """For each slot, the shingle whose arrival came first; none may be empty.
+
+    Arrivals are drawn several at a time. All slots are usually taken by ``SLOTS * (log(SLOTS) + 2)``
+    arrivals, and the shingles whose last one came before the last slot was taken draw on.
+    """
     firsts, taken = np.full(SLOTS, np.inf), np.zeros(SLOTS, np.uint64)
-    times, active, rates = np.zeros(len(shingles)), shingles, weights
-    step = 0
+    times, active, rates, step = np.zeros(len(shingles)), shingles, weights, 0
+    at_once = 1 + int(SLOTS * (np.log(SLOTS) + 2) / len(shingles))
     while len(active):
-        step += 1
-        draw = _mix(active + np.uint64(step * 0x9E3779B97F4A7C15 % 2**64))
-        times = times - np.log(((draw >> np.uint64(11)).astype(float) + 1) / 2**53) / rates
-        slots = (_mix(draw) % np.uint64(SLOTS)).astype(int)
-        late_first = np.argsort(-times, kind="stable")
+        steps = np.arange(step + 1, step + at_once + 1, dtype=np.uint64)[:, None]
+        step += at_once
+        draws = _mix(active + steps * np.uint64(0x9E3779B97F4A7C15))
+        arrivals = times - np.cumsum(np.log(((draws >> np.uint64(11)).astype(float) + 1) / 2**53) / rates, axis=0)
+        times = arrivals[-1]
+        slots = (_mix(draws) % np.uint64(SLOTS)).astype(int).ravel()
+        late_first = np.argsort(-arrivals, axis=None)
         best, who = np.full(SLOTS, np.inf), np.zeros(SLOTS, np.uint64)
-        best[slots[late_first]], who[slots[late_first]] = times[late_first], active[late_first]
+        best[slots[late_first]] = arrivals.ravel()[late_first]
+        who[slots[late_first]] = np.broadcast_to(active, draws.shape).ravel()[late_first]
         earlier = best < firsts
         firsts[earlier], taken[earlier] = best[earlier], who[earlier]
         alive = times < firsts.max()
@@ -92,17 +95,22 @@ def signature(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A byte for each slot of the signature, and a key for each band."""
+    """A byte for each slot of the signature, and a key for each band; no keys for texts without words."""
     offsets = np.arange(SLOTS // BAND, dtype=np.uint64)
     for batch in batches:
-        rows = []
-        for doc_id, (shingles, weights) in zip(batch["doc_id"], shingle_sets(batch["text"]), strict=True):
+        slots, keys = [], []
+        for shingles, weights in shingle_sets(batch["text"]):
+            if not len(shingles):
+                slots.append(b"")
+                keys.append([])
+                continue
             taken = signature(shingles, weights)
-            keys = offsets.copy()
+            slots.append((_mix(taken) & np.uint64(255)).astype(np.uint8).tobytes())
+            key = offsets
             for slot in taken.reshape(-1, BAND).T:
-                keys = _mix(keys + slot)
-            rows.append((doc_id, (_mix(taken) & np.uint64(255)).astype(np.uint8).tobytes(), keys.astype(np.int64)))
-        yield pd.DataFrame(rows, columns=["doc_id", "slots", "keys"])
+                key = _mix(key + slot)
+            keys.append(key.astype(np.int64))
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "slots": slots, "keys": keys})
 
 
 def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -159,14 +167,8 @@ def _named_pairs(partners: int):
 
 def _shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sets = shingle_sets(batch["text"])
-        yield pd.DataFrame(
-            {
-                "doc_id": batch["doc_id"],
-                "shingles": [s.astype(np.int64) for s, _ in sets],
-                "weights": [w.astype(np.float32) for _, w in sets],
-            }
-        )
+        sets = [(s.astype(np.int64), w.astype(np.float32)) for s, w in shingle_sets(batch["text"])]
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [s for s, _ in sets], "weights": [w for _, w in sets]})
 
 
 def probability_jaccard(a: np.ndarray, wa: np.ndarray, b: np.ndarray, wb: np.ndarray) -> float:
@@ -219,14 +221,14 @@ def duplicate_classes(docs: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
     classes = candidates.select("doc_id", F.col("doc_id").alias("class_id"))
-    tested, partners, step = None, 3, 0
+    tested, step = None, 0
     while True:
         named = (
             sized_join(placed, classes, "doc_id")
             .repartitionByRange("key", F.xxhash64("key", "doc_id"))
             .sortWithinPartitions("key", F.xxhash64("key", "doc_id"))
             .select("key", "doc_id", "class_id", "slots")
-            .mapInPandas(_named_pairs(partners), "a long, b long")
+            .mapInPandas(_named_pairs(FIRST_PARTNERS + step), "a long, b long")
             .distinct()
         )
         pairs = scratch.store(named if tested is None else named.join(tested, ["a", "b"], "left_anti"), f"pairs-{step}")
@@ -235,18 +237,19 @@ def duplicate_classes(docs: DataFrame, scratch: Scratch) -> DataFrame:
         tested = pairs if tested is None else tested.union(pairs)
         side = lambda s: sets.select(F.col("doc_id").alias(s), F.col("shingles").alias(f"shingles_{s}"), F.col("weights").alias(f"weights_{s}"))
         links = scratch.store(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_verified, "a long, b long"), f"links-{step}")
-        if not links.isEmpty():
-            label = lambda s: classes.select(F.col("doc_id").alias(s), F.col("class_id").alias(f"class_{s}"))
-            merged = connected_classes(
-                links.join(label("a"), "a").join(label("b"), "b").select(F.col("class_a").alias("a"), F.col("class_b").alias("b")),
-                scratch,
-                f"merged-{step}",
-            ).select(F.col("id").alias("class_id"), F.col("class_id").alias("merged"))
-            classes = scratch.store(
-                sized_join(classes, merged, "class_id", "left").select("doc_id", F.coalesce("merged", "class_id").alias("class_id")),
-                f"classes-{step}",
-            )
-        partners, step = 4 * partners, step + 1
+        if links.isEmpty():
+            break
+        label = lambda s: classes.select(F.col("doc_id").alias(s), F.col("class_id").alias(f"class_{s}"))
+        merged = connected_classes(
+            links.join(label("a"), "a").join(label("b"), "b").select(F.col("class_a").alias("a"), F.col("class_b").alias("b")),
+            scratch,
+            f"merged-{step}",
+        ).select(F.col("id").alias("class_id"), F.col("class_id").alias("merged"))
+        classes = scratch.store(
+            sized_join(classes, merged, "class_id", "left").select("doc_id", F.coalesce("merged", "class_id").alias("class_id")),
+            f"classes-{step}",
+        )
+        step += 1
 
     # A copy takes the class of the document it equals.
     moved = classes.where("doc_id != class_id").select(F.col("doc_id").alias("class_id"), F.col("class_id").alias("merged"))

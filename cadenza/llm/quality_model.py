@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, StructType
 
-from cadenza.llm.common import bounded_sample, is_held_out
+from cadenza.llm.common import bounded_sample, is_held_out, small_slices
 
 BUCKETS = 1 << 16
 MAX_TRAINING_DOCS = 10_000
@@ -35,21 +35,20 @@ _DIGITS = re.compile(r"[0-9]+")
 
 def hashed_features(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Buckets of each text and the roots of their shares, which give every text the same length."""
-    words, shapes = [], []
-    for text in texts:
-        text = text or ""
-        words.append(text.lower().split())
-        shapes.append(_DIGITS.sub("0", _LOWER.sub("a", _UPPER.sub("A", text))).split())
-    flat = [w for ws in words for w in ws]
-    hashes = pd.util.hash_array(np.array(flat or [""], dtype=object), categorize=False)
-    shape_hashes = pd.util.hash_array(np.array([s for ss in shapes for s in ss] or [""], dtype=object), hash_key="shape-of-a-word!"[:16])
-    start = shape_start = 0
-    for ws, ss in zip(words, shapes, strict=True):
-        own, own_shapes = hashes[start : start + len(ws)], shape_hashes[shape_start : shape_start + len(ss)]
-        start, shape_start = start + len(ws), shape_start + len(ss)
-        repeats = (own[1:] == own[:-1]).astype(np.uint64)
-        found, counts = np.unique(np.concatenate([own, own_shapes, repeats]) % np.uint64(BUCKETS), return_counts=True)
-        yield found.astype(np.int32), np.sqrt(counts / max(1, counts.sum())).astype(np.float32)
+    for part in small_slices(texts.fillna("")):
+        words = [t.lower().split() for t in part]
+        shapes = [_DIGITS.sub("0", _LOWER.sub("a", _UPPER.sub("A", t))).split() for t in part]
+        hashes, shape_hashes = (
+            pd.util.hash_array(np.array([x for xs in lists for x in xs] or [""], dtype=object), hash_key=key)
+            for lists, key in ((words, "words of a text "), (shapes, "shapes of words "))
+        )
+        start = 0
+        for n in map(len, words):
+            own, own_shapes = hashes[start : start + n], shape_hashes[start : start + n]
+            start += n
+            repeats = (own[1:] == own[:-1]).astype(np.uint64)
+            found, counts = np.unique(np.concatenate([own, own_shapes, repeats]) % np.uint64(BUCKETS), return_counts=True)
+            yield found.astype(np.int32), np.sqrt(counts / max(1, counts.sum())).astype(np.float32)
 
 
 def fit_ordinal(features: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, n_grades: int, passes: int = 12) -> tuple[np.ndarray, np.ndarray]:
