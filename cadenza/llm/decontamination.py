@@ -24,7 +24,8 @@ MIN_COVERAGE = 0.5
 _NUMBER = r"\d+(?:[.,]\d+)*"
 _UNITS = "km|cm|mm|m|kg|mg|g|l|ml|h|min|s|ms|mph|kmh|miles|inches|feet|pounds|ounces|dollars|euros|cents|hours|minutes|seconds|days|weeks|months|years|percent"
 _UNIT = rf"(?<=\d\x20?)(?:{_UNITS})\b"
-_NAME = r"(?<=[\p{Ll}\d,;:]\x20)\p{Lu}\p{L}+"
+# Shouted words are no names: only the first letter is a capital.
+_NAME = r"(?<=[\p{Ll}\d,;:]\x20)\p{Lu}\p{Ll}\p{L}*"
 
 # Tokens that stand for a number, a unit and a name: texts hold no other digits once numbers are replaced.
 _SLOTS = ("0", "1", "2")
