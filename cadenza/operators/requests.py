@@ -12,7 +12,7 @@ from cadenza.functions.text import strip_whitespace
 ROUTE_FIELDS = {spec.SEARCH_ROUTE: "query", spec.PLAYLIST_ROUTE: "song"}
 
 # Top-level key of an answer document, per route.
-ANSWER_KEYS = {spec.SEARCH_ROUTE: "songs", spec.PLAYLIST_ROUTE: "playlist"}
+ANSWER_KEYS = {spec.SEARCH_ROUTE: "songs", spec.PLAYLIST_ROUTE: "playlist", spec.CHART_ROUTE: "recommended_songs"}
 
 
 def dedupe_log(log: DataFrame, key: str = "request_id") -> DataFrame:
@@ -24,11 +24,17 @@ def parse_body(body: str = "body", field: str = "field") -> tuple:
     """(text, malformed) expressions for the JSON body and the per-row field name.
 
     A body is well formed when it parses as a JSON object whose field is absent (text
-    becomes '') or a string (stripped of outer whitespace). Anything else is malformed
-    and gets a NULL text.
+    becomes '') or a string (stripped of outer whitespace). Anything else, an object with a
+    repeated key included, is malformed and gets a NULL text.
+
+    The parser stops after the first complete value. So the body is also parsed as the one element
+    of an array and as the value of a field: text after the object breaks at least one of them.
     """
     doc = F.try_parse_json(F.col(body))
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"b":'), F.col(body), F.lit("}")))
+    alone = (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1) & held.isNotNull()
+    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<") & alone, F.lit(False))
     value = F.try_variant_get(doc, "$", "map<string,variant>")
     raw_value = F.try_element_at(value, F.col(field))
     kind = F.schema_of_variant(raw_value)
@@ -106,10 +112,10 @@ def response_documents(outcome: DataFrame, search_answers: DataFrame, playlist_a
     """
     songs = search_answers.groupBy("request_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "title", "artist", "popularity"))).alias("items")
-    ).select("request_id", F.to_json(F.struct(F.transform("items", lambda i: i.dropFields("rank")).alias("songs"))).alias("doc"))
+    ).select("request_id", F.to_json(F.struct(F.transform("items", lambda i: i.dropFields("rank")).alias(ANSWER_KEYS[spec.SEARCH_ROUTE]))).alias("doc"))
     playlist = playlist_answers.groupBy("request_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "title", "artist"))).alias("items")
-    ).select("request_id", F.to_json(F.struct(F.transform("items", lambda i: i.dropFields("rank")).alias("playlist"))).alias("doc"))
+    ).select("request_id", F.to_json(F.struct(F.transform("items", lambda i: i.dropFields("rank")).alias(ANSWER_KEYS[spec.PLAYLIST_ROUTE]))).alias("doc"))
     docs = songs.unionByName(playlist)
     error = F.create_map(*[x for k, v in ERROR_MESSAGES.items() for x in (F.lit(k), F.lit(v))])
     joined = outcome.join(docs, "request_id", "left")
@@ -117,3 +123,10 @@ def response_documents(outcome: DataFrame, search_answers: DataFrame, playlist_a
         F.to_json(F.struct(F.element_at(error, F.col("status")).alias("error")))
     )
     return joined.select("request_id", "status", document.alias("document"))
+
+
+def chart_document(chart: DataFrame) -> DataFrame:
+    """One row, ``document``: the chart as the JSON answer of the start page; an empty list without tracks."""
+    items = F.array_sort(F.collect_list(F.struct("rank", "title", "artist", "popularity")))
+    songs = F.transform(items, lambda i: i.dropFields("rank")).alias(ANSWER_KEYS[spec.CHART_ROUTE])
+    return chart.agg(F.to_json(F.struct(songs)).alias("document"))

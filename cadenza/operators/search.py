@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza import spec
-from cadenza.functions.text import has_wildcard, longest_literal_run, strip_whitespace, title_like_pattern
+from cadenza.functions.text import has_wildcard, longest_literal_run, strip_whitespace, title_like_pattern, title_matches
+from cadenza.operators.hot_keys import spread_join
 from cadenza.operators.tiling import tile
 
 
-# Distinct query texts broadcast to every task at most; more texts are tiled instead.
-BROADCAST_TEXTS = 20000
-
-# Texts per tile and catalog rows per bucket when the texts are tiled.
+# Texts per tile and catalog rows per bucket where texts are tested against every row.
 TEXTS_PER_TILE = 20000
 ROWS_PER_BUCKET = 65536
 
@@ -31,6 +29,11 @@ def serving_view(catalog: DataFrame) -> DataFrame:
     )
 
 
+def serving_columns(catalog: DataFrame) -> DataFrame:
+    """The catalog's own columns that ``serving_view`` reads."""
+    return catalog.select(spec.LINE_ID, spec.TITLE, spec.ARTIST, spec.POPULARITY)
+
+
 def _rank_window(partition: str) -> Window:
     return Window.partitionBy(partition).orderBy(F.desc("popularity"), F.asc("row_no"))
 
@@ -68,13 +71,8 @@ def _indexed_matches(rows: DataFrame, probes: DataFrame) -> DataFrame:
 def _scanned_matches(rows: DataFrame, probes: DataFrame) -> DataFrame:
     """Matches by testing every (text, row) pair: for wildcard, empty and very short texts."""
     condition = (F.length("text") == 0) | _verify(F.col("title"))
-    n_texts = probes.count()
-    if n_texts <= BROADCAST_TEXTS:
-        spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism * 2, "row_no")
-        pairs = spread.join(F.broadcast(probes), condition, "inner")
-    else:
-        tiled = tile(probes, "text", rows, "row_no", TEXTS_PER_TILE, ROWS_PER_BUCKET)
-        pairs = tiled.rows.join(tiled.probes, ["__tile", "__bucket"]).where(condition).drop("__tile", "__bucket")
+    tiled = tile(probes, "text", rows, "row_no", TEXTS_PER_TILE, ROWS_PER_BUCKET)
+    pairs = tiled.rows.join(tiled.probes, ["__tile", "__bucket"]).where(condition).drop("__tile", "__bucket")
     return pairs.select("text", "row_no", "title", "artist", "popularity")
 
 
@@ -109,7 +107,7 @@ def search_texts(catalog: DataFrame, texts: DataFrame, k: int = 10, literal: boo
 def search_requests(catalog: DataFrame, requests: DataFrame, k: int = 10, literal: bool = False) -> DataFrame:
     """Answer every (request_id, text) row: its up to k ranked matches."""
     answers = search_texts(catalog, requests.select("text"), k, literal)
-    return requests.select("request_id", "text").join(answers, "text").select(
+    return spread_join(requests.select("request_id", "text"), answers, "text", "request_id").select(
         "request_id", "rank", "row_no", "title", "artist", "popularity"
     )
 
@@ -118,13 +116,17 @@ def match_counts(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """Per (request_id, text) row, how many catalog rows its text matches, 0 when none."""
     texts = requests.select("text").distinct()
     counts = _matches_per_text(catalog, texts, literal=False).groupBy("text").agg(F.count(F.lit(1)).alias("n_matches"))
-    return requests.select("request_id", "text").join(counts, "text", "left").select(
+    return spread_join(requests.select("request_id", "text"), counts, "text", "request_id", "left").select(
         "request_id", F.coalesce("n_matches", F.lit(0)).cast("bigint").alias("n_matches")
     )
 
 
 def search_title(catalog: DataFrame, query: str, k: int = 10) -> DataFrame:
-    """One search: rank, row_no, title, artist, popularity for the query stripped of outer whitespace."""
-    spark = catalog.sparkSession
-    texts = spark.createDataFrame([(query,)], "raw string").select(strip_whitespace("raw").alias("text"))
-    return search_texts(catalog, texts, k).drop("text")
+    """One search: rank, row_no, title, artist, popularity for the query stripped of outer whitespace.
+
+    One filtered pass over the catalog that keeps the best k rows of each task.
+    """
+    found = serving_view(catalog).where(title_matches("title", strip_whitespace(F.lit(query))))
+    order = [F.desc("popularity"), F.asc("row_no")]
+    rank = F.row_number().over(Window.orderBy(*order)).cast("int")
+    return found.orderBy(*order).limit(k).select(rank.alias("rank"), "row_no", "title", "artist", "popularity")

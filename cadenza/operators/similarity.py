@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza import spec
-from cadenza.operators.picking import first_per_key
+from cadenza.operators.hot_keys import spread_join
 from cadenza.operators.tiling import tile
 
 N_NUMERIC = len(spec.FEATURE_COLUMNS)
@@ -82,8 +82,8 @@ def best_row_per_title(catalog: DataFrame) -> DataFrame:
 
 def resolve_seeds(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, text, seed_row_no, n_candidates) with seed_row_no NULL when no title equals text."""
-    best = best_row_per_title(catalog)
-    return requests.select("request_id", "text").join(best, requests["text"] == best["title"], "left").select(
+    best = best_row_per_title(catalog).withColumnRenamed("title", "text")
+    return spread_join(requests.select("request_id", "text"), best, "text", "request_id", "left").select(
         "request_id", "text", "seed_row_no", F.coalesce("n_candidates", F.lit(0)).cast("bigint").alias("n_candidates")
     )
 
@@ -144,23 +144,34 @@ def recommend_requests(catalog: DataFrame, requests: DataFrame, k: int = 10, vie
     seeded = resolve_seeds(catalog, requests).where(F.col("seed_row_no").isNotNull())
     scoring = view if view is not None else scoring_view(catalog)
     neighbours = neighbours_of(scoring, seeded.select("seed_row_no"), k)
-    return seeded.select("request_id", "seed_row_no").join(neighbours, "seed_row_no").select(
+    return spread_join(seeded.select("request_id", "seed_row_no"), neighbours, "seed_row_no", "request_id").select(
         "request_id", "rank", "row_no", "title", "artist", "similarity"
     )
 
 
+def _scored_rows(catalog: DataFrame, title: str | Column) -> DataFrame:
+    """Every row whose title differs from the seed's, with its similarity; the one seed row is broadcast."""
+    view = scoring_view(catalog)
+    seed = view.where(F.col("title") == F.lit(title)).orderBy(F.desc("popularity"), F.asc("row_no")).limit(1)
+    seed = seed.select([F.col(c).alias(f"s_{c}") for c in seed.columns])
+    return view.join(F.broadcast(seed), F.col("title") != F.col("s_title")).withColumn("similarity", pair_similarity())
+
+
 def seed_scores(catalog: DataFrame, title: str) -> DataFrame:
     """(row_no, title, similarity) of every row whose title differs from the seed title.
 
     The seed is the row with exactly that title, highest popularity then lowest row_no;
     no such row gives no rows.
     """
-    view = scoring_view(catalog)
-    best = best_row_per_title(catalog).where(F.col("title") == F.lit(title)).select("seed_row_no")
-    seed = view.join(best, view["row_no"] == best["seed_row_no"], "left_semi")
-    seed = seed.select([F.col(c).alias(f"s_{c}") for c in seed.columns])
-    pairs = view.join(F.broadcast(seed), F.col("title") != F.col("s_title"))
-    return pairs.select("row_no", "title", pair_similarity().alias("similarity"))
+    return _scored_rows(catalog, title).select("row_no", "title", "similarity")
+
+
+def similar_to_title(catalog: DataFrame, title: str | Column, k: int = 10) -> DataFrame:
+    """One playlist: (rank, row_no, title, artist, similarity) of the k rows closest to a title's seed."""
+    order = [F.desc("similarity"), F.desc("popularity"), F.asc("row_no")]
+    scored = _scored_rows(catalog, title).select("row_no", "title", "artist", "popularity", "similarity")
+    rank = F.row_number().over(Window.orderBy(*order)).cast("int")
+    return scored.orderBy(*order).limit(k).select(rank.alias("rank"), "row_no", "title", "artist", "similarity")
 
 
 def standardize_numeric(catalog: DataFrame, features: str = "features_list", columns: tuple[str, ...] = spec.FEATURE_COLUMNS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cadenza import spec
 from cadenza.operators import cleaning, features, profiling
 from cadenza.operators.similarity import seed_scores
-from cadenza.plans.catalog import write_prepared
+from cadenza.plans.catalog import deduplicated_lines, write_prepared
 from cadenza.plans.inputs import prepared, track_rows
 from cadenza.sources.tables import fresh_work_path
 
@@ -59,6 +59,11 @@ def catalog_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return prepared(spark, folder).vocabulary
 
 
+def listed_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The prepared catalog's rows without feature vectors, for jobs that compare no tracks."""
+    return deduplicated_lines(track_rows(spark, folder))
+
+
 def prepared_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared catalog, computed lazily from the raw lines."""
     return prepared(spark, folder).catalog
@@ -84,35 +89,35 @@ def numeric_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trimmed_title_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.trimmed_title_collisions(prepared_catalog(spark, folder))
+    return profiling.trimmed_title_collisions(listed_catalog(spark, folder))
 
 
 def genre_token_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.genre_token_summary(prepared_catalog(spark, folder))
+    return profiling.genre_token_summary(listed_catalog(spark, folder))
 
 
 def genre_charts(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.genre_charts(prepared_catalog(spark, folder))
+    return profiling.genre_charts(listed_catalog(spark, folder))
 
 
 def artist_catalog_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.artist_counts(prepared_catalog(spark, folder))
+    return profiling.artist_counts(listed_catalog(spark, folder))
 
 
 def feature_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.feature_statistics(prepared_catalog(spark, folder))
+    return profiling.feature_statistics(listed_catalog(spark, folder))
 
 
 def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.approx_quantiles(prepared_catalog(spark, folder))
+    return profiling.approx_quantiles(listed_catalog(spark, folder))
 
 
 def popularity_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.popularity_histogram(prepared_catalog(spark, folder))
+    return profiling.popularity_histogram(listed_catalog(spark, folder))
 
 
 def popularity_chart(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.popularity_chart(prepared_catalog(spark, folder))
+    return profiling.popularity_chart(listed_catalog(spark, folder))
 
 
 def seed_similarity_scores(spark: SparkSession, folder: str, title: str = DEFAULT_SEED_TITLE) -> DataFrame:

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from cadenza import spec
 from cadenza.functions.text import display_label, strip_whitespace
+from cadenza.functions.times import utc_day
 from cadenza.operators import requests as req
 from cadenza.operators import search, similarity, traffic
+from cadenza.operators.hot_keys import spread_join
 from cadenza.operators.picking import first_per_key
-from cadenza.plans.catalog_jobs import DEFAULT_SEED_TITLE, prepared_catalog
+from cadenza.plans.catalog_jobs import DEFAULT_SEED_TITLE, listed_catalog, popularity_chart, prepared_catalog
 from cadenza.plans.inputs import api_requests, parsed_requests, playlist_requests_of, search_requests_of
+from cadenza.sources.tables import fresh_work_path, materialize
 
 
 def parse_request_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +33,6 @@ def dedupe_request_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_deduped_log(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Write the deduplicated log partitioned by UTC day of received_at; returns the written table."""
-    from cadenza.functions.times import utc_day
     from cadenza.sources.tables import write_parquet
 
     deduped = dedupe_request_log(spark, folder).withColumn("day", utc_day("received_at"))
@@ -38,17 +40,18 @@ def write_deduped_log(spark: SparkSession, folder: str, output: str) -> DataFram
     return spark.read.parquet(output).drop("day")
 
 
-def search_titles(spark: SparkSession, folder: str, query: str = "love", k: int = 10) -> DataFrame:
-    return search.search_title(prepared_catalog(spark, folder), query, k)
+def search_titles(spark: SparkSession, folder: str, query: str = "love", k: int = 10, catalog: DataFrame | None = None) -> DataFrame:
+    """One search, over a stored catalog if given, else over the raw lines of the folder."""
+    return search.search_title(listed_catalog(spark, folder) if catalog is None else catalog, query, k)
 
 
-def _search_answers(spark: SparkSession, folder: str, literal: bool = False) -> DataFrame:
-    catalog = prepared_catalog(spark, folder)
+def _search_answers(spark: SparkSession, folder: str, literal: bool = False, catalog: DataFrame | None = None) -> DataFrame:
+    catalog = materialize(search.serving_columns(listed_catalog(spark, folder))) if catalog is None else catalog
     return search.search_requests(catalog, search_requests_of(parsed_requests(spark, folder)), 10, literal)
 
 
-def search_request_log(spark: SparkSession, folder: str) -> DataFrame:
-    return _search_answers(spark, folder)
+def search_request_log(spark: SparkSession, folder: str, catalog: DataFrame | None = None) -> DataFrame:
+    return _search_answers(spark, folder, catalog=catalog)
 
 
 def search_titles_literal(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,18 +74,17 @@ def zero_result_queries(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.zero_result_texts(searches, search.match_counts(catalog, searches))
 
 
-def recommend_request_log(spark: SparkSession, folder: str) -> DataFrame:
-    catalog = prepared_catalog(spark, folder)
+def recommend_request_log(spark: SparkSession, folder: str, catalog: DataFrame | None = None) -> DataFrame:
+    catalog = prepared_catalog(spark, folder) if catalog is None else catalog
     return similarity.recommend_requests(catalog, playlist_requests_of(parsed_requests(spark, folder)))
 
 
-def recommend_for_title(spark: SparkSession, folder: str, title: str = DEFAULT_SEED_TITLE, k: int = 10) -> DataFrame:
-    catalog = prepared_catalog(spark, folder)
-    one = spark.createDataFrame([(0, title)], "request_id bigint, raw string").select(
-        "request_id", strip_whitespace("raw").alias("text")
-    ).where(F.col("text") != "")
-    answers = similarity.recommend_requests(catalog, one, k)
-    return answers.select("rank", "row_no", "title", "artist", "similarity")
+def recommend_for_title(
+    spark: SparkSession, folder: str, title: str = DEFAULT_SEED_TITLE, k: int = 10, catalog: DataFrame | None = None
+) -> DataFrame:
+    """One playlist, over a stored catalog if given, else over the raw lines of the folder."""
+    catalog = prepared_catalog(spark, folder) if catalog is None else catalog
+    return similarity.similar_to_title(catalog, F.nullif(strip_whitespace(F.lit(title)), F.lit("")), k)
 
 
 def seed_resolution(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,9 +104,8 @@ def resolve_label_texts(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     )
     labels = first_per_key(labelled, ["label"], [-F.col("popularity"), F.col("row_no")], ["l_title"])
     joined = (
-        requests.select("request_id", "text")
-        .join(titles, F.col("text") == F.col("t_title"), "left")
-        .join(labels, F.col("text") == F.col("label"), "left")
+        spread_join(requests.select("request_id", "text"), titles.withColumn("text", F.col("t_title")), "text", "request_id", "left")
+        .transform(lambda found: spread_join(found, labels.withColumnRenamed("label", "text"), "text", "request_id", "left"))
     )
     matched_by = F.when(F.col("t_title").isNotNull(), F.lit("title")).when(F.col("l_title").isNotNull(), F.lit("label"))
     return joined.select("request_id", matched_by.alias("matched_by"), F.coalesce("t_title", "l_title").alias("title")).where(
@@ -148,6 +149,20 @@ def response_documents(spark: SparkSession, folder: str) -> DataFrame:
     return req.response_documents(req.outcomes(parsed, both), searches, playlists)
 
 
+def chart_request_answers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Start-page requests per UTC day with the chart document that each of them gets.
+
+    The answers, (request_id, day, document), are written to ``output`` first: by default a new folder
+    below the shared work folder.
+    """
+    output = output or fresh_work_path(spark, "chart-answers")
+    asked = req.dedupe_log(api_requests(spark, folder).where(F.col("route") == spec.CHART_ROUTE))
+    document = req.chart_document(popularity_chart(spark, folder))
+    asked.select("request_id", utc_day("received_at").alias("day")).crossJoin(F.broadcast(document)).write.parquet(output)
+    answers = spark.read.schema("request_id bigint, day date, document string").parquet(output)
+    return answers.groupBy("day").agg(F.count(F.lit(1)).alias("n_requests"), F.first("document").alias("document"))
+
+
 def daily_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     parsed, searches, playlists, _ = _answers(spark, folder)
     both = searches.select("request_id", "rank").unionByName(playlists.select("request_id", "rank"))
@@ -179,7 +194,8 @@ def route_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_hourly_clients(spark: SparkSession, folder: str) -> DataFrame:
-    return traffic.approx_hourly_clients(req.dedupe_log(api_requests(spark, folder)))
+    # Repeated records cannot change how many clients differ.
+    return traffic.approx_hourly_clients(api_requests(spark, folder))
 
 
 def client_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,7 +203,7 @@ def client_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    return traffic.late_arrivals(req.dedupe_log(api_requests(spark, folder)))
+    return req.dedupe_log(traffic.late_arrivals(api_requests(spark, folder)))
 
 
 def popular_search_texts(spark: SparkSession, folder: str) -> DataFrame:
