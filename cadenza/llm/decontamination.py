@@ -3,7 +3,8 @@
 Numbers, units after numbers and names inside sentences become typed placeholders; case and
 punctuation go. Windows of eight template tokens are hash-joined with the windows of all benchmark
 items. A document leaks an item when at least ``MIN_COVERAGE`` of the item's windows occur in it and the
-slots agree: one value in the item always stands for one value in the document, and the reverse.
+slots agree: every value of the item stands for one value in the document, or the reverse. One way is
+enough, because new numbers may coincide where the old ones differed.
 Only built-in column expressions and joins are used.
 
 Defined results: NULL and empty texts match nothing; items of fewer than ``WINDOW`` tokens are matched
@@ -134,6 +135,6 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, scratch: Scratch) ->
 
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, scratch: Scratch) -> DataFrame:
-    """The documents, all columns unchanged, that leak no benchmark item."""
+    """The documents, all columns unchanged, that leak no benchmark item; those without an id stay."""
     leaking = scratch.store(benchmark_leaks(docs, benchmark, scratch).select("doc_id").distinct(), "leaking")
     return sized_join(docs, leaking, "doc_id", "left_anti").select(*docs.columns)

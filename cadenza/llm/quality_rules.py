@@ -188,6 +188,6 @@ def judge_quality(docs: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """The documents, all columns unchanged, that the quality rules keep."""
+    """The documents, all columns unchanged, that the quality rules keep; those without an id stay."""
     rejected = scratch.store(judge_quality(docs, scratch).where(~F.col("kept")).select("doc_id"), "rejected")
     return sized_join(docs, rejected, "doc_id", "left_anti").select(*docs.columns)
