@@ -15,10 +15,13 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pandas as pd
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
@@ -30,8 +33,8 @@ SMOOTHING = 0.1
 # Probability of a character that the vocabulary lacks, the same for every language.
 UNKNOWN = 1e-8
 MAX_TRAINING_DOCS = 20_000
-# Scores of this many words are kept between batches.
-REMEMBERED_WORDS = 300_000
+# Scores of this many words are kept in each worker process.
+REMEMBERED_WORDS = 600_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _START = "▁"
@@ -84,10 +87,12 @@ def fit_pieces(labelled: DataFrame, vocabulary: bytes, max_docs: int = MAX_TRAIN
 class PieceTable:
     """Piece probabilities as one array, with every beginning of a piece to stop fruitless look-ups."""
 
+    ABSENT, BEGINNING = -2, -1
+
     def __init__(self, pieces: dict[str, tuple], n_languages: int):
-        self.rows = {piece: k for k, piece in enumerate(pieces)}
+        self.rows = {piece[:k]: self.BEGINNING for piece in pieces for k in range(1, len(piece))}
+        self.rows.update((piece, k) for k, piece in enumerate(pieces))
         self.shares = np.array([*pieces.values()]).reshape(-1, n_languages)
-        self.beginnings = {piece[:k] for piece in pieces for k in range(1, len(piece) + 1)}
         self.n_languages = n_languages
 
     def word_scores(self, words: list[str]) -> np.ndarray:
@@ -105,17 +110,16 @@ class PieceTable:
             totals[0] = 1
             shift = np.zeros((len(own), 1))
             for start in range(length):
-                alive = range(len(texts))
                 totals[start + 1] += UNKNOWN * totals[start]
+                live, at = texts, np.arange(len(texts))
                 for end in range(start + 1, length + 1):
-                    cut = [(k, texts[k][start:end]) for k in alive]
-                    alive = [k for k, piece in cut if piece in self.beginnings]
-                    if not alive:
+                    rows = np.array([self.rows.get(t[start:end], self.ABSENT) for t in live])
+                    found = rows != self.ABSENT
+                    live, at, rows = list(compress(live, found)), at[found], rows[found]
+                    if not live:
                         break
-                    found = [(k, self.rows[piece]) for k, piece in cut if piece in self.rows]
-                    if found:
-                        at, rows = np.array(found).T
-                        totals[end, at] += totals[start, at] * self.shares[rows]
+                    whole = rows >= 0
+                    totals[end, at[whole]] += totals[start, at[whole]] * self.shares[rows[whole]]
                 # Long words would underflow: scale all that is still to be used.
                 small = totals[start + 1].max(1) < 1e-100
                 if small.any():
@@ -125,34 +129,49 @@ class PieceTable:
         return scores
 
 
+class WordMemory:
+    """Scores of the latest words, so that a word that recurs is cut into pieces once."""
+
+    def __init__(self, table: PieceTable):
+        self.table = table
+        self.places: dict[str, int] = {}
+        self.scores = np.empty((0, table.n_languages))
+
+    def totals(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """Summed scores of each text's words, by language."""
+        if len(self.places) > REMEMBERED_WORDS:
+            self.places, self.scores = {}, self.scores[:0]
+        new = list({w for words in texts for w in words}.difference(self.places))
+        if new:
+            self.places.update(zip(new, range(len(self.scores), len(self.scores) + len(new)), strict=True))
+            self.scores = np.concatenate([self.scores, self.table.word_scores(new)])
+        return [self.scores[[self.places[w] for w in words]].sum(0) for words in texts]
+
+
+@lru_cache(maxsize=1)
+def _memory(pieces: Broadcast, n_languages: int) -> WordMemory:
+    """The memory of this worker process, which later tasks of the same job find again."""
+    return WordMemory(PieceTable(pieces.value, n_languages))
+
+
 def identify(docs: DataFrame, languages: list[str], pieces: dict[str, tuple]) -> DataFrame:
     """(doc_id, lang_pred, score) of every document; the score is the winner's share of the total."""
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
     result = StructType().add("lang_pred", StringType()).add("score", DoubleType())
 
     @F.pandas_udf(result)
-    def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        table = PieceTable(shared.value, len(languages))
-        places: dict[str, int] = {}
-        scores = np.empty((0, len(languages)))
-        for texts in batches:
-            rows = []
-            for part in small_slices(texts, 1000):
-                if len(places) > REMEMBERED_WORDS:
-                    places, scores = {}, scores[:0]
-                words = [_LETTERS.findall(t) if t else [] for t in part]
-                new = list({w for ws in words for w in ws}.difference(places))
-                if new and languages:
-                    places.update(zip(new, range(len(scores), len(scores) + len(new)), strict=True))
-                    scores = np.concatenate([scores, table.word_scores(new)])
-                for ws in words:
-                    if not ws or not languages:
-                        rows.append((UNDETERMINED, 0.0))
-                        continue
-                    total = scores[[places[w] for w in ws]].sum(0)
-                    best = int(total.argmax())
-                    rows.append((languages[best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())))
-            yield pd.DataFrame(rows, columns=["lang_pred", "score"])
+    def predicted(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for part in small_slices(texts, 1000):
+            words = [_LETTERS.findall(t) if t and languages else [] for t in part]
+            totals = _memory(shared, len(languages)).totals(words) if languages else words
+            for own, total in zip(words, totals, strict=True):
+                if not own:
+                    rows.append((UNDETERMINED, 0.0))
+                    continue
+                best = int(total.argmax())
+                rows.append((languages[best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())))
+        return pd.DataFrame(rows, columns=["lang_pred", "score"])
 
     return docs.select("doc_id", predicted("text").alias("p")).select("doc_id", "p.lang_pred", "p.score")
 
