@@ -76,6 +76,7 @@ class Lexicon:
     def __init__(self, stems: dict[str, float]):
         self.stems = stems
         self.known: dict[str, tuple[str, float]] = {}
+        self.harmless: set[str] = set()
 
     def read(self, word: str) -> tuple[str, float]:
         """Role and weight of a word; an empty role for most."""
@@ -93,12 +94,23 @@ class Lexicon:
             found = self.known[word] = (role, weight)
         return found
 
+    def clears(self, text: str) -> bool:
+        """True if no word of a text has a weight. Stretches between spaces are looked at once each."""
+        if len(self.harmless) > 500_000:
+            self.harmless.clear()
+        for stretch in set(text.split()).difference(self.harmless):
+            if any(self.read(word)[1] for word in _TOKENS.findall(stretch)):
+                return False
+            self.harmless.add(stretch)
+        return True
+
 
 def clause_scores(text: str | None, lexicon: Lexicon) -> tuple[float, int]:
-    """Summed scores of a text's clauses, and its number of words."""
-    tokens = _TOKENS.findall((text or "").lower())
-    if not any(lexicon.read(t)[1] for t in set(tokens)):
-        return 0.0, len(tokens)
+    """Summed scores of a text's clauses, and its number of words and marks; (0, 0) without any score."""
+    text = (text or "").lower()
+    if lexicon.clears(text):
+        return 0.0, 0
+    tokens = _TOKENS.findall(text)
     total, said, state = 0.0, 0.0, START
     for token in [*tokens, "."]:
         if token in ".!?;:\n":
