@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,3 +79,8 @@ def sparse_token_counts(df: DataFrame, vocabulary: DataFrame, key: str = spec.LI
 def strip_names(df: DataFrame, columns: Sequence[str] = (spec.TITLE, spec.ARTIST)) -> DataFrame:
     """Strip outer U+0020 spaces from title and artist."""
     return df.withColumns({name: strip_spaces(name) for name in columns})
+
+
+def vector_values(vector: str) -> Column:
+    """Every entry of a sparse or dense ML vector in position order; an empty list for NULL."""
+    return F.when(F.col(vector).isNotNull(), vector_to_array(vector)).otherwise(F.array().cast("array<double>"))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cadenza import spec
 from cadenza.operators import cleaning, features, profiling
 from cadenza.operators.similarity import seed_scores
+from cadenza.operators.sound_groups import group_by_sound
 from cadenza.plans.catalog import deduplicated_lines, write_prepared
 from cadenza.plans.inputs import prepared, track_rows
-from cadenza.sources.tables import fresh_work_path
+from cadenza.sources.tables import fresh_work_path, number_records, read_csv_catalog
 
 DEFAULT_SEED_TITLE = "Velvet Lantern Parade"
 
@@ -78,6 +79,23 @@ def prepare_catalog(spark: SparkSession, folder: str, output: str | None = None)
     return write_prepared(track_rows(spark, folder), f"{root}/catalog", f"{root}/vocabulary")
 
 
+def prepare_catalog_from_csv(spark: SparkSession, csv_path: str, output: str | None = None) -> DataFrame:
+    """Prepare a CSV export of the raw catalog, whose record numbers take the place of line numbers.
+
+    Fails before anything is prepared when the header lacks required columns. Writes as ``prepare_catalog`` does.
+    """
+    root = (output or fresh_work_path(spark, "prepared")).rstrip("/")
+    lines = number_records(cleaning.require_columns(read_csv_catalog(spark, csv_path)), spec.LINE_ID)
+    if "explicit" in lines.columns:
+        lines = lines.withColumn("explicit", F.col("explicit").try_cast("boolean"))
+    return write_prepared(lines, f"{root}/catalog", f"{root}/vocabulary")
+
+
+def group_tracks_by_sound(spark: SparkSession, folder: str) -> DataFrame:
+    """Every prepared track with one of 20 groups of similar sound and its distance from the group's centre."""
+    return group_by_sound(listed_catalog(spark, folder))
+
+
 def genre_count_vectors(spark: SparkSession, folder: str) -> DataFrame:
     p = prepared(spark, folder)
     return features.sparse_token_counts(p.catalog, p.vocabulary)

@@ -575,3 +575,43 @@ SELECT l.request_id, r.rank, r.row_no, r.title, r.artist, r.similarity
 FROM playlists l JOIN ranked r ON r.seed_title = l.text
 WHERE r.rank <= 10
 """
+
+SESSION_FUNNELS_SQL = """
+WITH requests AS (SELECT DISTINCT request_id, client_id, received_at, route FROM api_requests),
+marked AS (
+  SELECT *, coalesce(received_at - lag(received_at) OVER w <= INTERVAL 30 MINUTE, false) AS goes_on
+  FROM requests WINDOW w AS (PARTITION BY client_id ORDER BY received_at, request_id)
+),
+numbered AS (
+  SELECT *, sum((NOT goes_on)::INTEGER) OVER w AS session, row_number() OVER w AS place
+  FROM marked WINDOW w AS (PARTITION BY client_id ORDER BY received_at, request_id)
+)
+SELECT client_id, min(received_at) AS session_start, max(received_at) AS session_end,
+       count(*) FILTER (route = '/search_song') AS n_searches, count(*) FILTER (route = '/generate_playlist') AS n_playlists,
+       coalesce(min(place) FILTER (route = '/search_song') < max(place) FILTER (route = '/generate_playlist'), false) AS playlist_after_search
+FROM numbered GROUP BY client_id, session
+"""
+
+TITLES_REQUESTED_NEXT_SQL = f"""
+WITH asked AS (
+  SELECT l.title, r.client_id, r.received_at, r.request_id
+  FROM ({RESOLVE_LABELS_SQL}) l JOIN (SELECT DISTINCT request_id, client_id, received_at FROM api_requests) r USING (request_id)
+),
+followed AS (
+  SELECT *, lead(title) OVER w AS next_title, lead(received_at) OVER w - received_at AS pause
+  FROM asked WINDOW w AS (PARTITION BY client_id ORDER BY received_at, request_id)
+),
+counted AS (
+  SELECT title, next_title, count(DISTINCT client_id) AS n_clients FROM followed
+  WHERE pause <= INTERVAL 30 MINUTE AND title <> next_title GROUP BY ALL
+)
+SELECT title, row_number() OVER (PARTITION BY title ORDER BY n_clients DESC, next_title)::INTEGER AS rank, next_title, n_clients
+FROM counted QUALIFY rank <= 10
+"""
+
+TRACK_EXPOSURE_SQL = f"""
+WITH searched AS (SELECT row_no, count(*) AS n FROM ({SEARCH_REQUEST_LOG_SQL}) GROUP BY row_no),
+listed AS (SELECT row_no, count(*) AS n FROM ({RECOMMEND_REQUEST_LOG_SQL}) GROUP BY row_no)
+SELECT c.row_no, c.track_name AS title, coalesce(s.n, 0) AS n_in_searches, coalesce(l.n, 0) AS n_in_playlists
+FROM ({PREPARE_CATALOG_SQL}) c LEFT JOIN searched s USING (row_no) LEFT JOIN listed l USING (row_no)
+"""

@@ -9,7 +9,7 @@ from cadenza import spec
 from cadenza.functions.text import display_label, strip_whitespace
 from cadenza.functions.times import utc_day
 from cadenza.operators import requests as req
-from cadenza.operators import search, similarity, traffic
+from cadenza.operators import search, sessions, similarity, traffic
 from cadenza.operators.hot_keys import spread_join
 from cadenza.operators.picking import first_per_key
 from cadenza.plans.catalog_jobs import DEFAULT_SEED_TITLE, listed_catalog, popularity_chart, prepared_catalog
@@ -202,6 +202,30 @@ def client_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.client_daily_volume(req.dedupe_log(api_requests(spark, folder)))
 
 
+def session_funnels(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches and playlists per client session, and whether a search led on to a playlist."""
+    return sessions.session_funnels(req.dedupe_log(api_requests(spark, folder)))
+
+
+def titles_requested_next(spark: SparkSession, folder: str) -> DataFrame:
+    """Per title, the titles that most clients asked a playlist for next."""
+    playlists = playlist_requests_of(parsed_requests(spark, folder))
+    titles = resolve_label_texts(listed_catalog(spark, folder), playlists).select("request_id", "title")
+    return sessions.followed_titles(playlists.select("request_id", "client_id", "received_at").join(titles, "request_id"))
+
+
+def track_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each prepared track appears in search answers and playlists, those never shown included."""
+    _, searches, playlists, catalog = _answers(spark, folder)
+    shown = searches.select("row_no", F.lit(1).alias("s"), F.lit(0).alias("p")).unionByName(
+        playlists.select("row_no", F.lit(0).alias("s"), F.lit(1).alias("p"))
+    )
+    counts = shown.groupBy("row_no").agg(F.sum("s").alias("s"), F.sum("p").alias("p"))
+    return catalog.select(F.col(spec.LINE_ID).alias("row_no"), F.col(spec.TITLE).alias("title")).join(counts, "row_no", "left").select(
+        "row_no", "title", F.coalesce("s", F.lit(0)).alias("n_in_searches"), F.coalesce("p", F.lit(0)).alias("n_in_playlists")
+    )
+
+
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return req.dedupe_log(traffic.late_arrivals(api_requests(spark, folder)))
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
@@ -17,19 +17,35 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_csv_catalog(spark: SparkSession, path: str, schema: StructType | None = None, **options: str) -> DataFrame:
-    """Read a raw catalog export with a header line.
+# Text that no field holds, so that an empty field is read as null and a quoted empty one as ''.
+_NO_VALUE = "\x00null"
 
-    Quotes inside quoted fields are escaped by doubling them, so titles such as
-    ``"Say ""Hi"", Bye"`` stay in one column. Without a schema every column is text,
-    which is what the cleaning steps expect.
+
+def read_csv_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """A raw catalog export with a header line: every column as text, as the cleaning steps expect.
+
+    Fields may hold line breaks, and quotes inside quoted fields are doubled, so titles such as
+    ``"Say ""Hi"", Bye"`` stay in one column. A record with line breaks cannot be found from the middle of
+    a file, so each file is read by one task: large exports should come as several files.
+    """
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True).option("lineSep", "\n")
+    return reader.option("nullValue", _NO_VALUE).option("emptyValue", "").csv(path)
+
+
+def number_records(records: DataFrame, column: str) -> DataFrame:
+    """Records of a file read, numbered from 1 in the order of the files' names and of the records in them.
+
+    The records are stored once with their file and reading order, which rises within a file. A record's
+    number is its distance from its file's first record, plus the records of the files before.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    spark = records.sparkSession
+    path = fresh_work_path(spark, "numbered")
+    records.select("*", F.col("_metadata.file_path").alias("__file"), F.monotonically_increasing_id().alias("__place")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    before = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    files = stored.groupBy("__file").agg(F.min("__place").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    shifts = files.select("__file", (F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first") + 1).alias("__shift"))
+    return stored.join(shifts, "__file").select((F.col("__place") + F.col("__shift")).alias(column), *records.columns)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -57,6 +57,9 @@ CASES = {
     "refresh_catalog": (change_jobs.refresh_catalog, reference_sql.REFRESH_CATALOG_SQL),
     "catalog_title_diff": (change_jobs.catalog_title_diff, reference_sql.CATALOG_TITLE_DIFF_SQL),
     "featurize_with_saved_vocabulary": (change_jobs.featurize_with_saved_vocabulary, reference_sql.FEATURIZE_WITH_SAVED_VOCABULARY_SQL),
+    "session_funnels": (serving_jobs.session_funnels, reference_sql.SESSION_FUNNELS_SQL),
+    "titles_requested_next": (serving_jobs.titles_requested_next, reference_sql.TITLES_REQUESTED_NEXT_SQL),
+    "track_exposure": (serving_jobs.track_exposure, reference_sql.TRACK_EXPOSURE_SQL),
     "scaled_recommendations": (serving_jobs.scaled_recommendations, reference_sql.SCALED_RECOMMENDATIONS_SQL),
 }
 
