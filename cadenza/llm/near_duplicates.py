@@ -14,6 +14,8 @@ connected group of links.
 4. Named pairs are verified on their whole shingle sets and linked. This repeats, with one more partner
    each time, until a round links nothing new. Pairs grow with the documents, not with the square of a
    group, because a class that is linked already names no more pairs within itself.
+5. Where a key still holds several classes, every pair of documents of different classes that can reach
+   ``THRESHOLD`` is found by its rarest shared shingle and verified, so no link depends on a partner limit.
 
 Defined results: texts of one to four words are one shingle; texts without words (NULL, empty) stand
 alone; rows that repeat a doc_id count as one document.
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.common import Scratch, sized_join, small_slices
@@ -40,6 +42,8 @@ FIRST_PARTNERS = 2
 HUBS = 16
 # Signatures of 120 slots scatter by 0.04 around 0.8: a pair this far below is no candidate.
 CANDIDATE = 0.7
+# Similar pairs fall below this agreement about once in ten million.
+SURELY_DIFFERENT = 0.6
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -190,6 +194,71 @@ def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[similar, ["a", "b"]]
 
 
+def _can_be_similar(a: Column, b: Column) -> Column:
+    """Whether texts with these shares of their weight outside the other text can reach ``THRESHOLD``.
+
+    Probability Jaccard similarity is at most (1 - a)(1 - b) / (1 - ab).
+    """
+    return (1 - a) * (1 - b) >= THRESHOLD * (1 - a * b) - 1e-5
+
+
+def _alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(-1, SLOTS) for c in ("slots_a", "slots_b"))
+        yield batch.loc[(a == b).mean(axis=1) >= SURELY_DIFFERENT, ["a", "b"]]
+
+
+def _pairs_between_classes(members: DataFrame, signed: DataFrame, sets: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
+    """All pairs (a, b) of different classes that may be similar, among documents whose keys hold several classes.
+
+    Shingles are ordered from rare to common. What precedes the first shingle that two texts share lies
+    outside the other text, and bounds their similarity. A passage shared by many texts comes late in
+    that order, so it joins only texts that have little else.
+    """
+    several = F.min("class_id") != F.max("class_id")
+    mixed = scratch.store(
+        sized_join(members, classes, "doc_id").groupBy("key").agg(several.alias("mixed")).where("mixed").select("key"), "mixed-keys"
+    )
+    unsettled = scratch.store(
+        sized_join(sized_join(members, mixed, "key").select("doc_id").distinct(), classes, "doc_id"), "unsettled"
+    )
+    total = F.aggregate("weights", F.lit(0.0), lambda n, w: n + w)
+    shares = (
+        sized_join(sets, unsettled, "doc_id")
+        .select("doc_id", "class_id", total.alias("total"), F.explode(F.arrays_zip("shingles", "weights")).alias("s"))
+        .select("doc_id", "class_id", F.col("s.shingles").alias("shingle"), (F.col("s.weights") / F.col("total")).alias("share"))
+    )
+    # Shingles of a single class come first in the order: they are in no pair looked for.
+    shared = scratch.store(
+        shares.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), several.alias("mixed")).where("mixed").drop("mixed"),
+        "shared-shingles",
+    )
+    from_common = Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("shingle")).rowsBetween(Window.unboundedPreceding, 0)
+    groups = scratch.store(
+        sized_join(shares, shared, "shingle")
+        .withColumn("before", F.greatest(F.lit(0.0), 1 - F.sum("share").over(from_common)))
+        .where(_can_be_similar(F.col("before"), F.lit(0.0)))
+        .groupBy("shingle", "class_id")
+        .agg(F.min("before").alias("least"), F.collect_list(F.struct("doc_id", "before")).alias("docs")),
+        "rare-shingles",
+    )
+    # Of two similar texts, one has at most this share outside the other.
+    smaller = groups.where(F.col("least") <= (1 - THRESHOLD) / (1 + THRESHOLD) + 1e-5)
+    x, y = F.col("x"), F.col("y")
+    pairs = (
+        smaller.select("shingle", F.col("class_id").alias("class_x"), F.col("least").alias("least_x"), F.col("docs").alias("xs"))
+        .join(groups, "shingle")
+        .where((F.col("class_x") != F.col("class_id")) & _can_be_similar(F.col("least_x"), F.col("least")))
+        .select(F.explode("xs").alias("x"), "docs")
+        .select("x", F.explode("docs").alias("y"))
+        .where(_can_be_similar(x["before"], y["before"]))
+        .select(F.least(x["doc_id"], y["doc_id"]).alias("a"), F.greatest(x["doc_id"], y["doc_id"]).alias("b"))
+        .distinct()
+    )
+    slots = lambda s: signed.select(F.col("doc_id").alias(s), F.col("slots").alias(f"slots_{s}"))
+    return scratch.store(pairs, "rare-pairs").join(slots("a"), "a").join(slots("b"), "b").mapInPandas(_alike, "a long, b long")
+
+
 def duplicate_classes(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """(doc_id, class_id) for every document; the class is the smallest doc_id of its group."""
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
@@ -220,6 +289,22 @@ def duplicate_classes(docs: DataFrame, scratch: Scratch) -> DataFrame:
         "sets",
     )
 
+    def verified(pairs: DataFrame, step: str) -> DataFrame:
+        side = lambda s: sets.select(F.col("doc_id").alias(s), F.col("shingles").alias(f"shingles_{s}"), F.col("weights").alias(f"weights_{s}"))
+        return scratch.store(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_verified, "a long, b long"), f"links-{step}")
+
+    def linked(classes: DataFrame, links: DataFrame, step: str) -> DataFrame:
+        label = lambda s: classes.select(F.col("doc_id").alias(s), F.col("class_id").alias(f"class_{s}"))
+        merged = connected_classes(
+            links.join(label("a"), "a").join(label("b"), "b").select(F.col("class_a").alias("a"), F.col("class_b").alias("b")),
+            scratch,
+            f"merged-{step}",
+        ).select(F.col("id").alias("class_id"), F.col("class_id").alias("merged"))
+        return scratch.store(
+            sized_join(classes, merged, "class_id", "left").select("doc_id", F.coalesce("merged", "class_id").alias("class_id")),
+            f"classes-{step}",
+        )
+
     classes = candidates.select("doc_id", F.col("doc_id").alias("class_id"))
     tested, step = None, 0
     while True:
@@ -235,21 +320,17 @@ def duplicate_classes(docs: DataFrame, scratch: Scratch) -> DataFrame:
         if pairs.isEmpty():
             break
         tested = pairs if tested is None else tested.union(pairs)
-        side = lambda s: sets.select(F.col("doc_id").alias(s), F.col("shingles").alias(f"shingles_{s}"), F.col("weights").alias(f"weights_{s}"))
-        links = scratch.store(pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_verified, "a long, b long"), f"links-{step}")
+        links = verified(pairs, str(step))
         if links.isEmpty():
             break
-        label = lambda s: classes.select(F.col("doc_id").alias(s), F.col("class_id").alias(f"class_{s}"))
-        merged = connected_classes(
-            links.join(label("a"), "a").join(label("b"), "b").select(F.col("class_a").alias("a"), F.col("class_b").alias("b")),
-            scratch,
-            f"merged-{step}",
-        ).select(F.col("id").alias("class_id"), F.col("class_id").alias("merged"))
-        classes = scratch.store(
-            sized_join(classes, merged, "class_id", "left").select("doc_id", F.coalesce("merged", "class_id").alias("class_id")),
-            f"classes-{step}",
-        )
+        classes = linked(classes, links, str(step))
         step += 1
+    remaining = _pairs_between_classes(members, signed, sets, classes, scratch)
+    if tested is not None:
+        remaining = remaining.join(tested, ["a", "b"], "left_anti")
+    links = verified(scratch.store(remaining, "pairs-last"), "last")
+    if not links.isEmpty():
+        classes = linked(classes, links, "last")
 
     # A copy takes the class of the document it equals.
     moved = classes.where("doc_id != class_id").select(F.col("doc_id").alias("class_id"), F.col("class_id").alias("merged"))

@@ -40,3 +40,23 @@ def test_a_large_group_of_near_copies_is_one_class(spark, scratch):
     texts = [" ".join(base[:i] + ["other"] + base[i + 1 :]) for i in range(400)] * 2
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert near_duplicates.duplicate_classes(docs, scratch).where("class_id != 0").isEmpty()
+
+
+def test_pairs_among_many_texts_of_one_template(spark, scratch):
+    rng = random.Random(3)
+    template = [f"t{i}" for i in range(170)]
+    texts = []
+    for i in range(1500):
+        own = [f"own{i}x{k}" for k in range(30)]
+        texts.append(" ".join(template + own))
+        if i % 10 == 0:
+            # Half of the own words again: more than 0.8 to its partner, less to all others.
+            texts.append(" ".join(template + own[:15] + [f"other{i}x{k}" for k in range(15)]))
+    rng.shuffle(texts)
+    partner = {}
+    for at, text in enumerate(texts):
+        partner.setdefault(text.split()[170].removeprefix("own"), []).append(at)
+    want = {i: min(ids) for ids in partner.values() for i in ids}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs, scratch).collect()}
+    assert sum(got[i] != want[i] for i in got) <= 1
