@@ -5,8 +5,9 @@ words. Running text lies close to its language in both (Jensen-Shannon distance,
 shouting, symbol noise and word lists do not. All of it is built-in column expressions.
 
 Defined results: a NULL or empty text has no words and fails the base rules; texts of fewer than
-``MIN_WORDS`` words are not judged by histogram, since short texts scatter too widely; without any
-labelled language there are no references and the base rules decide alone.
+``MIN_WORDS`` words are not judged by histogram, since short texts scatter too widely; where a text's
+language has too few documents for a reference, or none is labelled, the base rules decide alone.
+Texts without a language are compared with the common languages.
 """
 
 from __future__ import annotations
@@ -34,8 +35,10 @@ MIN_WORDS = 60
 # as the scatter of small samples does.
 CHARACTER_LIMIT = (0.16, 0.8)
 WORD_LIMIT = (0.15, 1.5)
-# A language needs this share of the documents to serve as a reference, which bounds their number.
+# Every text is compared with the languages of at least this share of the documents, which bounds their
+# number; texts of a rarer language also with their own, if it has enough documents.
 MIN_LANGUAGE_SHARE = 0.01
+MIN_REFERENCE_DOCS = 100
 
 WINDOW = 5
 
@@ -106,28 +109,29 @@ def base_failed() -> Column:
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
 
-def language_references(profiles: DataFrame) -> list[tuple[list[float], list[float]]]:
-    """Character-class and common-word shares of each language, over all its sound documents.
+def _shares(counts: str | Column) -> Column:
+    total = F.aggregate(counts, F.lit(0).cast("long"), lambda n, x: n + x)
+    return let(total, lambda n: F.transform(counts, lambda c: c / n))
 
-    At most ``1 / MIN_LANGUAGE_SHARE`` short lists reach the driver.
-    """
+
+def language_references(profiles: DataFrame) -> DataFrame:
+    """(lang, common, classes, words): the shares of each language with enough sound documents, over all of them."""
     n_classes, n_words = len(COUNTED_CLASSES) + 2, len(WORD_BINS) + 1
     sound = profiles.where(F.col("lang").isNotNull() & ~base_failed())
-    rows = (
+    common = F.col("docs") >= MIN_LANGUAGE_SHARE * sound.count()
+    return (
         sound.groupBy("lang")
         .agg(
             F.count(F.lit(1)).alias("docs"),
             F.array(*[F.sum(F.get("class_counts", F.lit(i))) for i in range(n_classes)]).alias("classes"),
             F.array(*[F.sum(F.get("word_counts", F.lit(i))) for i in range(n_words)]).alias("words"),
         )
-        .where(F.col("docs") >= MIN_LANGUAGE_SHARE * sound.count())
-        .orderBy("lang")
-        .collect()
+        .where(common | (F.col("docs") >= MIN_REFERENCE_DOCS))
+        .select("lang", common.alias("common"), _shares("classes").alias("classes"), _shares("words").alias("words"))
     )
-    return [([n / sum(r["classes"]) for n in r["classes"]], [n / sum(r["words"]) for n in r["words"]]) for r in rows]
 
 
-def js_distance(counts: str, reference: list[float]) -> Column:
+def js_distance(counts: str, reference: Column) -> Column:
     """Jensen-Shannon distance of a histogram from reference shares."""
 
     def term(p: Column, q: Column) -> Column:
@@ -136,43 +140,40 @@ def js_distance(counts: str, reference: list[float]) -> Column:
 
         return part(p) + part(q)
 
-    def add(total: Column, x: Column) -> Column:
-        return total + x
-
-    total = F.aggregate(counts, F.lit(0), add)
-    shares = let(total, lambda n: F.transform(counts, lambda c: c / n))
-    terms = F.zip_with(shares, F.array(*map(F.lit, reference)), term)
-    return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), add) / 2))
+    terms = F.zip_with(_shares(counts), reference, term)
+    return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda total, x: total + x) / 2))
 
 
 def judge_quality(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per document: its word statistics, ``base_failed``, ``kept`` and the two distances.
 
-    A text is kept when it passes the base rules and lies within both distances of one language.
+    A text is kept when it passes the base rules and lies within both distances of one language, or has a
+    language without a reference.
     """
     profiles = scratch.store(profile_texts(docs), "profiles")
-    references = language_references(profiles)
+    references = scratch.store(language_references(profiles), "references")
 
     def limit(of: tuple[float, float]) -> Column:
         return of[0] + of[1] / F.sqrt("n_words")
 
-    if references:
-        near = [
-            F.struct(
-                F.greatest(characters / limit(CHARACTER_LIMIT), words / limit(WORD_LIMIT)).alias("excess"),
-                characters.alias("character_distance"),
-                words.alias("word_distance"),
-            )
-            for characters, words in (
-                (js_distance("class_counts", c), js_distance("word_counts", w))
-                for c, w in references
-            )
-        ]
-        nearest = F.array_min(F.array(*near))
-    else:
-        empty = F.lit(None).cast("double")
-        nearest = F.struct(empty.alias("excess"), empty.alias("character_distance"), empty.alias("word_distance"))
-    judged = profiles.withColumn("nearest", F.when(F.col("n_words") >= MIN_WORDS, nearest))
+    def compared(classes: Column, words: Column) -> Column:
+        character_distance, word_distance = js_distance("class_counts", classes), js_distance("word_counts", words)
+        return F.struct(
+            F.greatest(character_distance / limit(CHARACTER_LIMIT), word_distance / limit(WORD_LIMIT)).alias("excess"),
+            character_distance.alias("character_distance"),
+            word_distance.alias("word_distance"),
+        )
+
+    # At most 1 / MIN_LANGUAGE_SHARE short lists reach the driver.
+    common = [
+        compared(F.array(*map(F.lit, r["classes"])), F.array(*map(F.lit, r["words"])))
+        for r in references.where("common").orderBy("lang").collect()
+    ]
+    own = F.when(~F.col("common"), compared(F.col("classes"), F.col("words")))
+    judgeable = (F.col("n_words") >= MIN_WORDS) & (F.col("lang").isNull() | F.col("common").isNotNull())
+    judged = sized_join(profiles, references, "lang", "left").withColumn(
+        "nearest", F.when(judgeable, F.array_min(F.array(*common, own)))
+    )
     return judged.select(
         "doc_id",
         "n_words",
