@@ -1,7 +1,8 @@
 """Secrets in documents: credentials assigned to a name, access keys, long hex strings and service tokens.
 
 All rules are compiled to one automaton that reads each text once, character by character. It knows
-where matches of each rule end; where they begin is read backwards from there.
+where matches of each rule end; where they begin is read backwards from there. A private key's heading
+is followed on through the key itself.
 
 Defined results: NULL and empty texts hold no secret. Spans of one kind never overlap; the leftmost
 match wins, and a match whose value is too short uses up its characters but is not reported.
@@ -9,6 +10,7 @@ match wins, and a match whose value is too short uses up its characters but is n
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import cache
@@ -41,6 +43,15 @@ RULES = (
     Rule("signed_token", r"eyJ", r"[A-Za-z0-9_.-]+", 60),
 )
 
+# What follows a private key's heading: all up to its END line or, without one, header lines and lines of
+# base64. Line ends may be escaped, and lines quoted or commented out.
+_GAP = r"""(?:\\[nrt]|[\s\\"'+,>#*|])*+"""
+_KEY_BODY = re.compile(
+    r"(?:[^-]|-(?!----))*+-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----"
+    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info):[^\n\\]*+)*+"
+    rf"(?:(?:{_GAP}[A-Za-z0-9+/=]{{16,}}+)++(?:(?:\\[nr]|[\r\n])++[A-Za-z0-9+/=]++(?=[\s\\\"']|\Z))?+)?+"
+)
+
 
 def _whole(rule: Rule) -> str:
     """Head and value as one pattern; only the head may ignore case, and values that do are closed under it."""
@@ -93,8 +104,11 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
             length = _longest(backwards[rule], codes[free:end][::-1])
             if length <= 0:
                 continue
-            start, free = end - length, end
+            start = end - length
             value = start + _longest(heads[rule], codes[start:end])
+            if RULES[rule].kind == "private_key":
+                end = _KEY_BODY.match(text, end).end()
+            free = end
             if end - value >= RULES[rule].least:
                 found.append((start, rule, end))
     return sorted(found)
