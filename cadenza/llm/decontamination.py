@@ -1,8 +1,8 @@
 """Benchmark leaks in documents, found by templates so that re-parameterised questions count too.
 
-Numbers, units after numbers and names inside sentences become typed placeholders; case and
-punctuation go. Windows of eight template tokens are hash-joined with the windows of all benchmark
-items. A document leaks an item when at least ``MIN_COVERAGE`` of the item's windows occur in it and the
+Numbers, units after numbers and capitalised words become typed placeholders; case, white space and
+punctuation go. Windows of eight tokens, with placeholders and without, are hash-joined with the windows
+of all benchmark items; those without find copies in any case. A document leaks an item when at least ``MIN_COVERAGE`` of the item's windows occur in it and the
 slots agree: every value of the item stands for one value in the document, or the reverse. One way is
 enough, because new numbers may coincide where the old ones differed.
 Only built-in column expressions and joins are used.
@@ -16,67 +16,86 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.common import Scratch, sized_join, window_hashes
+from cadenza.llm.common import Scratch, let, sized_join, window_hashes
 
 WINDOW = 8
 MIN_TOKENS = 5
 MIN_COVERAGE = 0.5
 
-_NUMBER = r"\d+(?:[.,]\d+)*"
-_UNITS = "km|cm|mm|m|kg|mg|g|l|ml|h|min|s|ms|mph|kmh|miles|inches|feet|pounds|ounces|dollars|euros|cents|hours|minutes|seconds|days|weeks|months|years|percent"
-_UNIT = rf"(?<=\d\x20?)(?:{_UNITS})\b"
+_TOKEN = r"\d+(?:[.,]\d+)*|[\p{L}\p{M}]+"
+_UNITS = (
+    "km cm mm m kg mg g l ml h min s ms mph kmh "
+    "miles inches feet pounds ounces dollars euros cents hours minutes seconds days weeks months years percent"
+).split()
 # Shouted words are no names: only the first letter is a capital.
-_NAME = r"(?<=[\p{Ll}\d,;:]\x20)\p{Lu}\p{Ll}\p{L}*"
+_NAME = r"^\p{Lu}\p{Ll}"
 
-# Tokens that stand for a number, a unit and a name: texts hold no other digits once numbers are replaced.
-_SLOTS = ("0", "1", "2")
-# Private-use characters that hold the places of units and names until numbers are replaced.
-_UNIT_MARK, _NAME_MARK = "", ""
+# Placeholders begin with a character that no token holds.
+_SLOT = "#"
 
 
-def template_tokens(text: str) -> Column:
-    """Lower-case tokens of a text with typed placeholders for numbers, units and names."""
-    named = F.regexp_replace(F.coalesce(text, F.lit("")), _NAME, f" {_NAME_MARK} ")
-    measured = F.regexp_replace(named, _UNIT, f" {_UNIT_MARK} ")
-    counted = F.regexp_replace(measured, _NUMBER, " 0 ")
-    typed = F.translate(F.lower(counted), _UNIT_MARK + _NAME_MARK, "12")
-    return F.array_remove(F.split(typed, r"[^\p{L}\p{M}\d]+"), "")
+def text_tokens(text: str) -> Column:
+    """Numbers and words of a text, as written."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), F.lit(0))
 
 
-def slot_values(text: str) -> Column:
-    """What stands in the placeholders of ``template_tokens``, in order."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"({_NAME}|{_UNIT}|{_NUMBER})"), F.lit(1))
+def template_tokens(tokens: str) -> Column:
+    """Lower-case tokens with typed placeholders for numbers, units and names, each in its place."""
 
+    def is_number(token: Column) -> Column:
+        # Digits sort before the colon, letters after it.
+        return token < ":"
 
-def _slots_in_place(tokens: str, values: str) -> Column:
+    def typed(all_tokens: Column) -> Column:
+        return F.transform(
+            all_tokens,
+            lambda t, i: F.when(is_number(t), f"{_SLOT}number")
+            .when(F.lower(t).isin(*_UNITS) & is_number(F.get(all_tokens, i - 1)), f"{_SLOT}unit")
+            .when(t.rlike(_NAME), f"{_SLOT}name")
+            .otherwise(F.lower(t)),
+        )
+
+    return let(F.col(tokens), typed)
+
+
+def _windows(width: int) -> Column:
+    """For each place, the hashes of its window with placeholders and without; one if they are equal."""
+    plain = F.transform("tokens", F.lower)
+    return F.zip_with(
+        window_hashes(F.col("template"), width), window_hashes(plain, width), lambda t, p: F.array_distinct(F.array(t, p))
+    )
+
+
+def _slots() -> Column:
     """(place, value) of every slot of a text."""
-    places = F.filter(F.transform(tokens, lambda t, i: F.when(t.isin(*_SLOTS), i)), lambda i: i.isNotNull())
-    return F.zip_with(places, values, lambda p, v: F.struct(p.alias("place"), v.alias("value")))
+    slots = F.zip_with("template", F.transform("tokens", lambda t, i: F.struct(i.alias("place"), F.lower(t).alias("value"))),
+                       lambda t, s: F.when(t.startswith(_SLOT), s))
+    return F.filter(slots, lambda s: s.isNotNull())
+
+
+def _tokenised(texts: DataFrame, key: str) -> DataFrame:
+    return texts.select(key, text_tokens("text").alias("tokens")).select(key, "tokens", template_tokens("tokens").alias("template"))
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per leaked (doc_id, item_id): coverage of the item's windows, slots and changed slots."""
-    items = scratch.store(
-        benchmark.select("item_id", template_tokens("text").alias("tokens"), slot_values("text").alias("values")).where(
-            F.size("tokens") >= MIN_TOKENS
-        ),
-        "items",
-    )
+    items = scratch.store(_tokenised(benchmark, "item_id").where(F.size("tokens") >= MIN_TOKENS), "items")
     widths = sorted(r[0] for r in items.select(F.least(F.size("tokens"), F.lit(WINDOW))).distinct().collect())
     if not widths:
         widths = [WINDOW]
     width = F.least(F.size("tokens"), F.lit(WINDOW))
-    own_windows = F.coalesce(*[F.when(width == w, window_hashes(F.col("tokens"), w)) for w in widths])
+    own_windows = F.coalesce(*[F.when(width == w, _windows(w)) for w in widths])
     item_windows = scratch.store(
         items.select(
-            "item_id", (F.size("tokens") - width + 1).alias("n_windows"), F.posexplode(own_windows).alias("item_place", "window")
-        ),
+            "item_id", (F.size("tokens") - width + 1).alias("n_windows"), F.posexplode(own_windows).alias("item_place", "windows")
+        ).select("item_id", "n_windows", "item_place", F.explode("windows").alias("window")),
         "item-windows",
     )
     doc_windows = (
-        docs.select("doc_id", template_tokens("text").alias("tokens"))
-        .select("doc_id", F.explode(F.array(*[window_hashes(F.col("tokens"), w) for w in widths])).alias("windows"))
-        .select("doc_id", F.posexplode("windows").alias("place", "window"))
+        _tokenised(docs, "doc_id")
+        .select("doc_id", F.explode(F.array(*map(_windows, widths))).alias("places"))
+        .select("doc_id", F.posexplode("places").alias("place", "windows"))
+        .select("doc_id", "place", F.explode("windows").alias("window"))
     )
     matches = scratch.store(
         sized_join(doc_windows, item_windows, "window").drop("window"),
@@ -91,17 +110,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, scratch: Scratch) ->
     )
 
     # Slots of the matched stretches, side by side.
-    item_slots = items.select("item_id", F.explode(_slots_in_place("tokens", "values")).alias("s")).select(
-        "item_id", F.col("s.place").alias("item_place"), F.lower("s.value").alias("item_value")
+    item_slots = items.select("item_id", F.explode(_slots()).alias("s")).select(
+        "item_id", F.col("s.place").alias("item_place"), F.col("s.value").alias("item_value")
     )
     slotted = scratch.store(
         covered.join(item_slots.select("item_id").distinct(), "item_id", "left_semi").select("doc_id").distinct(), "slotted"
     )
     doc_slots = (
-        sized_join(docs.select("doc_id", "text"), slotted, "doc_id", "left_semi")
-        .select("doc_id", template_tokens("text").alias("tokens"), slot_values("text").alias("values"))
-        .select("doc_id", F.explode(_slots_in_place("tokens", "values")).alias("s"))
-        .select("doc_id", F.col("s.place").alias("place"), F.lower("s.value").alias("value"))
+        _tokenised(sized_join(docs.select("doc_id", "text"), slotted, "doc_id", "left_semi"), "doc_id")
+        .select("doc_id", F.explode(_slots()).alias("s"))
+        .select("doc_id", F.col("s.place").alias("place"), F.col("s.value").alias("value"))
     )
     offsets = matches.join(covered, ["doc_id", "item_id"], "left_semi").select(
         "doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("offset")
