@@ -4,7 +4,8 @@ Numbers, units after numbers and capitalised words become typed placeholders; ca
 punctuation go. Windows of eight tokens, with placeholders and without, are hash-joined with the windows
 of all benchmark items; those without find copies in any case. A document leaks an item when at least ``MIN_COVERAGE`` of the item's windows occur in it and the
 slots agree: every value of the item stands for one value in the document, or the reverse. One way is
-enough, because new numbers may coincide where the old ones differed.
+enough, because new numbers may coincide where the old ones differed. Whatever its share of the item, a
+quoted part leaks too when it has ``MIN_RUN`` tokens in a row and as many of its tokens are unchanged.
 Only built-in column expressions and joins are used.
 
 Defined results: NULL and empty texts match nothing; items of fewer than ``WINDOW`` tokens are matched
@@ -21,6 +22,7 @@ from cadenza.llm.common import Scratch, let, sized_join, window_hashes
 WINDOW = 8
 MIN_TOKENS = 5
 MIN_COVERAGE = 0.5
+MIN_RUN = 13
 
 _TOKEN = r"\d+(?:[.,]\d+)*|[\p{L}\p{M}]+"
 _UNITS = (
@@ -68,8 +70,8 @@ def _windows(width: int) -> Column:
 
 def _slots() -> Column:
     """(place, value) of every slot of a text."""
-    slots = F.zip_with("template", F.transform("tokens", lambda t, i: F.struct(i.alias("place"), F.lower(t).alias("value"))),
-                       lambda t, s: F.when(t.startswith(_SLOT), s))
+    placed = F.transform("tokens", lambda t, i: F.struct(i.alias("place"), F.lower(t).alias("value")))
+    slots = F.zip_with("template", placed, lambda t, s: F.when(t.startswith(_SLOT), s))
     return F.filter(slots, lambda s: s.isNotNull())
 
 
@@ -101,13 +103,36 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, scratch: Scratch) ->
         sized_join(doc_windows, item_windows, "window").drop("window"),
         "matches",
     )
-    covered = scratch.store(
-        matches.groupBy("doc_id", "item_id", "n_windows")
-        .agg(F.count_distinct("item_place").alias("found"))
-        .where(F.col("found") >= MIN_COVERAGE * F.col("n_windows"))
-        .select("doc_id", "item_id", (F.col("found") / F.col("n_windows")).alias("coverage")),
-        "covered",
+    shares = matches.groupBy("doc_id", "item_id", "n_windows").agg(F.count_distinct("item_place").alias("found"))
+    # Item places where a run of MIN_RUN matched tokens begins, and how many tokens these runs cover.
+    more = MIN_RUN - WINDOW
+    run_starts = let(
+        F.sort_array(F.collect_set("item_place")), lambda places: F.filter(places, lambda x, i: F.get(places, i + more) == x + more)
     )
+    run_tokens = F.aggregate(
+        "runs",
+        F.struct(F.lit(0).alias("n"), F.lit(-MIN_RUN).alias("last")),
+        lambda acc, x: F.struct((acc["n"] + F.least(F.lit(MIN_RUN), x - acc["last"])).alias("n"), x.alias("last")),
+        lambda acc: acc["n"],
+    )
+    covered_enough = F.col("found") >= MIN_COVERAGE * F.col("n_windows")
+    offsets = scratch.store(
+        matches.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("offset"))
+        .agg(run_starts.alias("runs"))
+        .join(shares, ["doc_id", "item_id"])
+        .where(covered_enough | (F.size("runs") > 0))
+        .select(
+            "doc_id",
+            "item_id",
+            "offset",
+            "runs",
+            run_tokens.alias("run_tokens"),
+            covered_enough.alias("covered"),
+            (F.col("found") / F.col("n_windows")).alias("coverage"),
+        ),
+        "offsets",
+    )
+    covered = offsets.select("doc_id", "item_id", "coverage").distinct()
 
     # Slots of the matched stretches, side by side.
     item_slots = items.select("item_id", F.explode(_slots()).alias("s")).select(
@@ -121,15 +146,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, scratch: Scratch) ->
         .select("doc_id", F.explode(_slots()).alias("s"))
         .select("doc_id", F.col("s.place").alias("place"), F.col("s.value").alias("value"))
     )
-    offsets = matches.join(covered, ["doc_id", "item_id"], "left_semi").select(
-        "doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("offset")
-    ).distinct()
     paired = (
         offsets.join(item_slots, "item_id")
         .withColumn("place", F.col("offset") + F.col("item_place"))
+        .where(F.col("covered") | F.exists("runs", lambda x: F.col("item_place").between(x, x + (MIN_RUN - 1))))
         .join(doc_slots, ["doc_id", "place"])
     )
-    slots = paired.groupBy("doc_id", "item_id", "offset").agg(
+    slots = paired.groupBy("doc_id", "item_id", "offset", "covered", "run_tokens").agg(
         F.count_distinct("item_place").alias("slots"),
         F.count_distinct(F.when(F.col("value") != F.col("item_value"), F.col("item_place"))).alias("changed_slots"),
         (
@@ -137,11 +160,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, scratch: Scratch) ->
             == F.count_distinct(F.struct("item_value", "value"))
         ).alias("consistent"),
     )
-    # An item that occurs several times in a document leaks when one occurrence is consistent.
-    best = slots.groupBy("doc_id", "item_id").agg(F.max(F.struct("consistent", "slots", "changed_slots")).alias("best"))
+    # An item that occurs several times in a document leaks when one occurrence does.
+    leaks = F.col("consistent") & (F.col("covered") | (F.col("run_tokens") - F.col("changed_slots") >= MIN_RUN))
+    best = slots.groupBy("doc_id", "item_id").agg(F.max(F.struct(leaks.alias("leaks"), "slots", "changed_slots")).alias("best"))
     return (
         covered.join(best, ["doc_id", "item_id"], "left")
-        .where(F.coalesce("best.consistent", F.lit(True)))
+        .where(F.coalesce("best.leaks", F.lit(True)))
         .select(
             "doc_id",
             "item_id",
