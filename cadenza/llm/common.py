@@ -54,6 +54,12 @@ class Scratch:
         df.write.parquet(path)
         return self._spark.read.schema(df.schema).parquet(path)
 
+    def part(self, name: str) -> Scratch:
+        """A folder of its own below this one, for a step that runs several times."""
+        inner = Scratch(self._spark, name)
+        inner._folder = f"{self._folder}/{name}"
+        return inner
+
     def clear(self) -> None:
         path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -12,10 +12,13 @@ from cadenza.llm import (
     main_text,
     mixing,
     near_duplicates,
+    piece_tokens,
     quality_model,
     quality_rules,
+    ranked_search,
     secret_scan,
     toxicity,
+    whitening,
 )
 from cadenza.llm.common import Scratch, sized_join
 from cadenza.sources.tables import read_table
@@ -91,3 +94,39 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language."""
     return language_id.predict_languages(read_table(spark, folder, "documents"), language_id.vocabulary_bytes())
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sound embedding's whitened value on each of the four leading components."""
+    rows, fit = whitening.whiten(read_table(spark, folder, "embeddings"), Scratch(spark, "whitening"), "vec_id", "embedding")
+    shares = F.array(*[F.lit(float(v / fit.total_variance)) for v in fit.variances]).cast("array<double>")
+    values = rows.select("vec_id", F.expr("try_cast(deviation AS bigint)").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
+def piece_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, and digests of its token ids and of the text decoded from them."""
+    encode, decode = piece_tokens.piece_codec(spark, language_id.vocabulary_bytes())
+    encoded = read_table(spark, folder, "documents").select("doc_id", encode("text").alias("ids"))
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decode("ids").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that score highest for each benchmark item."""
+    docs = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    items = read_table(spark, folder, "benchmark").select(F.col("item_id").alias("query"), "text")
+    found = ranked_search.rank_documents(docs, items, Scratch(spark, "ranked-search"))
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
