@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # Each worker process remembers this many parts, if they are not longer, and this many pairs of tokens.
 REMEMBERED_LENGTH = 24
-REMEMBERED_PARTS = 600_000
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PARTS = 400_000
+REMEMBERED_PAIRS = 400_000
 
 codecs.register_error("each-byte", lambda error: ("�" * (error.end - error.start), error.end))
 
