@@ -9,7 +9,7 @@ from cadenza import spec
 from cadenza.functions.text import display_label, strip_whitespace
 from cadenza.functions.times import utc_day
 from cadenza.operators import requests as req
-from cadenza.operators import search, sessions, similarity, traffic
+from cadenza.operators import search, sessions, similarity, suggestions, traffic
 from cadenza.operators.hot_keys import spread_join
 from cadenza.operators.picking import first_per_key
 from cadenza.plans.catalog_jobs import DEFAULT_SEED_TITLE, listed_catalog, popularity_chart, prepared_catalog
@@ -74,6 +74,14 @@ def zero_result_queries(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.zero_result_texts(searches, search.match_counts(catalog, searches))
 
 
+def suggest_titles_for_failed_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """For every search text that found nothing, the catalog title that was most likely meant."""
+    catalog = materialize(search.serving_columns(listed_catalog(spark, folder)))
+    searches = search_requests_of(parsed_requests(spark, folder)).where(~F.col("blank"))
+    failed = traffic.zero_result_texts(searches, search.match_counts(catalog, searches))
+    return suggestions.nearest_titles(catalog, materialize(failed.select("text")))
+
+
 def recommend_request_log(spark: SparkSession, folder: str, catalog: DataFrame | None = None) -> DataFrame:
     catalog = prepared_catalog(spark, folder) if catalog is None else catalog
     return similarity.recommend_requests(catalog, playlist_requests_of(parsed_requests(spark, folder)))
