@@ -507,12 +507,16 @@ _RAW_NON_KEY = [c for c in _RAW_COLUMNS if c != "row_no"]
 
 # Catalog lines after the change feed: untouched lines, then each winning upsert as a line
 # whose row_no is minus its change_id; preparation then runs over them as over track_rows.
-REFRESH_CATALOG_SQL = _WINNERS.rstrip() + f""",
+_CHANGED_LINES = _WINNERS.rstrip() + f""",
 lines AS (
   SELECT * FROM track_rows WHERE track_id NOT IN (SELECT track_id FROM winners)
   UNION ALL BY NAME
   SELECT -change_id AS row_no, {", ".join(_RAW_NON_KEY)} FROM winners WHERE op = 'upsert'
-),""" + PREPARED_CTES.strip()[len("WITH"):].replace("FROM track_rows", "FROM lines") + _FEATURED + f"""
+)"""
+
+CHANGED_LINES_SQL = _CHANGED_LINES + " SELECT * FROM lines"
+
+REFRESH_CATALOG_SQL = _CHANGED_LINES + "," + PREPARED_CTES.strip()[len("WITH"):].replace("FROM track_rows", "FROM lines") + _FEATURED + f"""
 SELECT {_PREPARED_COLUMNS} FROM featured
 """
 
