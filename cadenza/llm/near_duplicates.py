@@ -14,8 +14,9 @@ connected group of links.
 4. Named pairs are verified on their whole shingle sets and linked. This repeats, with one more partner
    each time, until a round links nothing new. Pairs grow with the documents, not with the square of a
    group, because a class that is linked already names no more pairs within itself.
-5. Where a key still holds several classes, every pair of documents of different classes that can reach
-   ``THRESHOLD`` is found by its rarest shared shingle and verified, so no link depends on a partner limit.
+5. Where a key still holds several classes, all documents of different classes that share a rare shingle are
+   compared in bounded blocks, by what lies outside the other text and by longer signatures. Pairs that can
+   reach ``THRESHOLD`` are verified, so no link depends on a partner limit.
 
 Defined results: texts of one to four words are one shingle; texts without words (NULL, empty) stand
 alone; rows that repeat a doc_id count as one document.
@@ -40,10 +41,17 @@ BAND = 6
 BLOCK = 256
 FIRST_PARTNERS = 2
 HUBS = 16
+# Most texts of a rare shingle that are compared in one piece with as many others.
+PART = 4096
+# Texts keep this many of the shingles next rarer than a group's: two that share one have met in its group.
+RARER = 16
 # Signatures of 120 slots scatter by 0.04 around 0.8: a pair this far below is no candidate.
 CANDIDATE = 0.7
 # Similar pairs fall below this agreement about once in ten million.
 SURELY_DIFFERENT = 0.6
+# The same for signatures of this many slots, which tell apart texts of one template.
+FINE_SLOTS = 960
+SURELY_DIFFERENT_FINE = 0.73
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -71,24 +79,24 @@ def shingle_sets(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield found, 1 + np.log(counts)
 
 
-def signature(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, weights: np.ndarray, n_slots: int = SLOTS) -> np.ndarray:
     """For each slot, the shingle whose arrival came first; none may be empty.
 
-    Arrivals are drawn several at a time. All slots are usually taken by ``SLOTS * (log(SLOTS) + 2)``
+    Arrivals are drawn several at a time. All slots are usually taken by ``n_slots * (log(n_slots) + 2)``
     arrivals, and the shingles whose last one came before the last slot was taken draw on.
     """
-    firsts, taken = np.full(SLOTS, np.inf), np.zeros(SLOTS, np.uint64)
+    firsts, taken = np.full(n_slots, np.inf), np.zeros(n_slots, np.uint64)
     times, active, rates, step = np.zeros(len(shingles)), shingles, weights, 0
-    at_once = 1 + int(SLOTS * (np.log(SLOTS) + 2) / len(shingles))
+    at_once = 1 + int(n_slots * (np.log(n_slots) + 2) / len(shingles))
     while len(active):
         steps = np.arange(step + 1, step + at_once + 1, dtype=np.uint64)[:, None]
         step += at_once
         draws = _mix(active + steps * np.uint64(0x9E3779B97F4A7C15))
         arrivals = times - np.cumsum(np.log(((draws >> np.uint64(11)).astype(float) + 1) / 2**53) / rates, axis=0)
         times = arrivals[-1]
-        slots = (_mix(draws) % np.uint64(SLOTS)).astype(int).ravel()
+        slots = (_mix(draws) % np.uint64(n_slots)).astype(int).ravel()
         late_first = np.argsort(-arrivals, axis=None)
-        best, who = np.full(SLOTS, np.inf), np.zeros(SLOTS, np.uint64)
+        best, who = np.full(n_slots, np.inf), np.zeros(n_slots, np.uint64)
         best[slots[late_first]] = arrivals.ravel()[late_first]
         who[slots[late_first]] = np.broadcast_to(active, draws.shape).ravel()[late_first]
         earlier = best < firsts
@@ -98,6 +106,10 @@ def signature(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return taken
 
 
+def _slot_bytes(taken: np.ndarray) -> bytes:
+    return (_mix(taken) & np.uint64(255)).astype(np.uint8).tobytes()
+
+
 def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A byte for each slot of the signature, and a key for each band; no keys for texts without words."""
     offsets = np.arange(SLOTS // BAND, dtype=np.uint64)
@@ -109,7 +121,7 @@ def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 keys.append([])
                 continue
             taken = signature(shingles, weights)
-            slots.append((_mix(taken) & np.uint64(255)).astype(np.uint8).tobytes())
+            slots.append(_slot_bytes(taken))
             key = offsets
             for slot in taken.reshape(-1, BAND).T:
                 key = _mix(key + slot)
@@ -169,10 +181,14 @@ def _named_pairs(partners: int):
     return name
 
 
+SETS = "doc_id long, shingles array<long>, weights array<float>, total double"
+
+
 def _shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = [(s.astype(np.int64), w.astype(np.float32)) for s, w in shingle_sets(batch["text"])]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [s for s, _ in sets], "weights": [w for _, w in sets]})
+        columns = {"shingles": [s for s, _ in sets], "weights": [w for _, w in sets], "total": [float(w.sum(dtype=float)) for _, w in sets]}
+        yield pd.DataFrame({"doc_id": batch["doc_id"], **columns})
 
 
 def probability_jaccard(a: np.ndarray, wa: np.ndarray, b: np.ndarray, wb: np.ndarray) -> float:
@@ -194,7 +210,7 @@ def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[similar, ["a", "b"]]
 
 
-def _can_be_similar(a: Column, b: Column) -> Column:
+def _can_be_similar(a: Column | np.ndarray, b: Column | np.ndarray) -> Column | np.ndarray:
     """Whether texts with these shares of their weight outside the other text can reach ``THRESHOLD``.
 
     Probability Jaccard similarity is at most (1 - a)(1 - b) / (1 - ab).
@@ -202,18 +218,69 @@ def _can_be_similar(a: Column, b: Column) -> Column:
     return (1 - a) * (1 - b) >= THRESHOLD * (1 - a * b) - 1e-5
 
 
-def _alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``group``, cut only between groups."""
+    rest = None
+    for batch in batches:
+        if batch.empty:
+            continue
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        last = rows["group"] == rows["group"].iloc[-1]
+        yield rows[~last]
+        rest = rows[last]
+    if rest is not None:
+        yield rest
+
+
+def _finely_signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(-1, SLOTS) for c in ("slots_a", "slots_b"))
-        yield batch.loc[(a == b).mean(axis=1) >= SURELY_DIFFERENT, ["a", "b"]]
+        pairs = zip(batch["shingles"], batch["weights"], strict=True)
+        slots = [_slot_bytes(signature(s.astype(np.uint64), w.astype(float), FINE_SLOTS)) for s, w in pairs]
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "slots": slots})
+
+
+def _agree_finely(slots: np.ndarray, rarer: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether rows a and b may be similar by their fine signatures, and share no rarer shingle; pair by pair."""
+    agree = np.zeros(len(a), bool)
+    for at in range(0, len(a), BLOCK):
+        x, y = a[at : at + BLOCK], b[at : at + BLOCK]
+        met = ((rarer[x, :, None] == rarer[y, None, :]) & (rarer[x, :, None] != 0)).any(axis=(1, 2))
+        agree[at : at + BLOCK] = ~met & ((slots[x] == slots[y]).mean(axis=1) >= SURELY_DIFFERENT_FINE)
+    return agree
 
 
-def _pairs_between_classes(members: DataFrame, signed: DataFrame, sets: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
+def _alike_in_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs of different classes in a group that may be similar by their bounds and signatures.
+
+    All pairs of a group are compared in memory, a bounded number at a time, and only those found leave the task.
+    """
+    for rows in _whole_groups(batches):
+        groups, ids, classes, before = (rows[c].to_numpy() for c in ("group", "doc_id", "class_id", "before"))
+        fine = np.frombuffer(b"".join(rows["slots"]), np.uint8).reshape(-1, FINE_SLOTS)
+        slots = np.ascontiguousarray(fine[:, :SLOTS])
+        rarer = np.array([[*shingles, *[0] * (RARER - len(shingles))] for shingles in rows["rarer"]], np.int64).reshape(-1, RARER)
+        starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
+        found: set = set()
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(groups)], strict=True):
+            for at in range(start, end, BLOCK):
+                x, y = slice(at, min(end, at + BLOCK)), slice(at, end)
+                near = (classes[x, None] != classes[None, y]) & _can_be_similar(before[x, None], before[None, y])
+                if near.any():
+                    near &= _agreement(slots[x], slots[y]) >= SURELY_DIFFERENT
+                    i, j = np.nonzero(near)
+                    alike = _agree_finely(fine, rarer, at + i, at + j)
+                    a, b = ids[x][i[alike]], ids[y][j[alike]]
+                    found.update(zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist(), strict=True))
+        yield pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
+
+
+def _pairs_between_classes(members: DataFrame, sets: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
     """All pairs (a, b) of different classes that may be similar, among documents whose keys hold several classes.
 
     Shingles are ordered from rare to common. What precedes the first shingle that two texts share lies
-    outside the other text, and bounds their similarity. A passage shared by many texts comes late in
-    that order, so it joins only texts that have little else.
+    outside the other text, and bounds their similarity. So two similar texts share one of the rare shingles
+    that each starts with. The texts of such a shingle are a group. A group of many texts is cut into parts,
+    and every two parts are compared in a task of their own.
     """
     several = F.min("class_id") != F.max("class_id")
     mixed = scratch.store(
@@ -222,10 +289,9 @@ def _pairs_between_classes(members: DataFrame, signed: DataFrame, sets: DataFram
     unsettled = scratch.store(
         sized_join(sized_join(members, mixed, "key").select("doc_id").distinct(), classes, "doc_id"), "unsettled"
     )
-    total = F.aggregate("weights", F.lit(0.0), lambda n, w: n + w)
     shares = (
         sized_join(sets, unsettled, "doc_id")
-        .select("doc_id", "class_id", total.alias("total"), F.explode(F.arrays_zip("shingles", "weights")).alias("s"))
+        .select("doc_id", "class_id", "total", F.explode(F.arrays_zip("shingles", "weights")).alias("s"))
         .select("doc_id", "class_id", F.col("s.shingles").alias("shingle"), (F.col("s.weights") / F.col("total")).alias("share"))
     )
     # Shingles of a single class come first in the order: they are in no pair looked for.
@@ -233,30 +299,38 @@ def _pairs_between_classes(members: DataFrame, signed: DataFrame, sets: DataFram
         shares.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), several.alias("mixed")).where("mixed").drop("mixed"),
         "shared-shingles",
     )
-    from_common = Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("shingle")).rowsBetween(Window.unboundedPreceding, 0)
-    groups = scratch.store(
+    from_common = Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("shingle"))
+    share_left = F.sum("share").over(from_common.rowsBetween(Window.unboundedPreceding, 0))
+    rare = scratch.store(
         sized_join(shares, shared, "shingle")
-        .withColumn("before", F.greatest(F.lit(0.0), 1 - F.sum("share").over(from_common)))
+        .withColumn("before", F.greatest(F.lit(0.0), 1 - share_left))
+        .withColumn("rarer", F.collect_list("shingle").over(from_common.rowsBetween(1, RARER)))
         .where(_can_be_similar(F.col("before"), F.lit(0.0)))
-        .groupBy("shingle", "class_id")
-        .agg(F.min("before").alias("least"), F.collect_list(F.struct("doc_id", "before")).alias("docs")),
+        .select("shingle", "doc_id", "class_id", "before", "rarer"),
         "rare-shingles",
     )
     # Of two similar texts, one has at most this share outside the other.
-    smaller = groups.where(F.col("least") <= (1 - THRESHOLD) / (1 + THRESHOLD) + 1e-5)
-    x, y = F.col("x"), F.col("y")
-    pairs = (
-        smaller.select("shingle", F.col("class_id").alias("class_x"), F.col("least").alias("least_x"), F.col("docs").alias("xs"))
-        .join(groups, "shingle")
-        .where((F.col("class_x") != F.col("class_id")) & _can_be_similar(F.col("least_x"), F.col("least")))
-        .select(F.explode("xs").alias("x"), "docs")
-        .select("x", F.explode("docs").alias("y"))
-        .where(_can_be_similar(x["before"], y["before"]))
-        .select(F.least(x["doc_id"], y["doc_id"]).alias("a"), F.greatest(x["doc_id"], y["doc_id"]).alias("b"))
+    smaller = F.min("before") <= (1 - THRESHOLD) / (1 + THRESHOLD) + 1e-5
+    parts = F.ceil(F.count(F.lit(1)) / PART).cast("int")
+    sizes = scratch.store(rare.groupBy("shingle").agg(parts.alias("parts"), (several & smaller).alias("open")).where("open").drop("open"), "group-sizes")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: (part != own) | (F.col("parts") == 1))
+    grouped = (
+        sized_join(rare, sizes, "shingle")
+        .withColumn("other", F.explode(others))
+        .withColumn("group", F.xxhash64("shingle", F.least(own, "other"), F.greatest(own, "other")))
+        .select("group", "doc_id", "class_id", "before", "rarer")
+    )
+    compared = scratch.store(sized_join(rare, sizes, "shingle").select("doc_id").distinct(), "compared")
+    fine = scratch.store(sized_join(sets, compared, "doc_id", "left_semi").mapInPandas(_finely_signed, "doc_id long, slots binary"), "fine")
+    return (
+        grouped.join(fine, "doc_id")
+        .repartition("group")
+        .sortWithinPartitions("group")
+        .select("group", "doc_id", "class_id", "before", "rarer", "slots")
+        .mapInPandas(_alike_in_groups, "a long, b long")
         .distinct()
     )
-    slots = lambda s: signed.select(F.col("doc_id").alias(s), F.col("slots").alias(f"slots_{s}"))
-    return scratch.store(pairs, "rare-pairs").join(slots("a"), "a").join(slots("b"), "b").mapInPandas(_alike, "a long, b long")
 
 
 def duplicate_classes(docs: DataFrame, scratch: Scratch) -> DataFrame:
@@ -283,9 +357,7 @@ def duplicate_classes(docs: DataFrame, scratch: Scratch) -> DataFrame:
     candidates = scratch.store(members.select("doc_id").distinct(), "candidates")
     placed = scratch.store(members.join(sized_join(signed.drop("keys"), candidates, "doc_id"), "doc_id"), "placed")
     sets = scratch.store(
-        sized_join(with_words, candidates, "doc_id", "left_semi").mapInPandas(
-            _shingled, "doc_id long, shingles array<long>, weights array<float>"
-        ),
+        sized_join(with_words, candidates, "doc_id", "left_semi").mapInPandas(_shingled, SETS),
         "sets",
     )
 
@@ -325,7 +397,7 @@ def duplicate_classes(docs: DataFrame, scratch: Scratch) -> DataFrame:
             break
         classes = linked(classes, links, str(step))
         step += 1
-    remaining = _pairs_between_classes(members, signed, sets, classes, scratch)
+    remaining = _pairs_between_classes(members, sets, classes, scratch)
     if tested is not None:
         remaining = remaining.join(tested, ["a", "b"], "left_anti")
     links = verified(scratch.store(remaining, "pairs-last"), "last")

@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from cadenza.llm import near_duplicates
 
 
@@ -60,3 +63,21 @@ def test_pairs_among_many_texts_of_one_template(spark, scratch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs, scratch).collect()}
     assert sum(got[i] != want[i] for i in got) <= 1
+
+
+@pytest.mark.parametrize("part", [4096, 16])
+def test_last_pass_names_all_similar_pairs(spark, scratch, monkeypatch, part):
+    """Without any link made before it: one key for all texts, each a class of its own."""
+    monkeypatch.setattr(near_duplicates, "PART", part)
+    rng = random.Random(5)
+    template = [f"t{i}" for i in range(60)]
+    own = [[f"own{i}x{k}" for k in range(12)] for i in range(40)]
+    texts = [" ".join(template + words[: rng.choice([4, 8, 12])] + [f"other{i}x{k}" for k in range(rng.choice([0, 2, 6]))]) for i, words in enumerate(own * 3)]
+    sets = [_shingles(t) for t in texts]
+    similar = {(j, i) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if len(a & b) >= 0.8 * len(a | b)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shingled = scratch.store(docs.mapInPandas(near_duplicates._shingled, near_duplicates.SETS), "sets")
+    members = docs.select("doc_id", F.lit(1).cast("long").alias("key"))
+    classes = docs.select("doc_id", F.col("doc_id").alias("class_id"))
+    named = near_duplicates._pairs_between_classes(members, shingled, classes, scratch).collect()
+    assert similar and similar <= {(r.a, r.b) for r in named}
