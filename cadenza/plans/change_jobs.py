@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from cadenza import spec
 from cadenza.operators import changes
 from cadenza.operators.cleaning import clean_lines
-from cadenza.plans.catalog import featurize, prepare
+from cadenza.plans.catalog import PreparedCatalog, featurize, prepare, read_vocabulary_tokens
 from cadenza.plans.inputs import prepared, track_changes, track_rows
+from cadenza.sources.published import publish, read_published
+from cadenza.sources.tables import fresh_work_path
 from cadenza.sources.versioned import commit_version, read_current
 
+# The label under which a store keeps its only catalog.
+_CURRENT = "current"
+
 _APPLIED = ["track_id", "source", "change_id", "track_name", "artists", "album_name", "track_genre", "popularity", "explicit"]
 
 
@@ -62,20 +67,19 @@ def refreshed_raw(spark: SparkSession, folder: str) -> DataFrame:
     return applied_lines(spark, folder).drop("source", "change_id")
 
 
-def refresh_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return prepare(refreshed_raw(spark, folder)).catalog
+def refresh_catalog(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Rebuild the prepared catalog from the applied lines and store it with its refitted vocabulary.
 
+    Readers of ``store`` see the new catalog and vocabulary together, once both are complete. By default the
+    store is a new folder below the shared work folder. Returns the stored catalog.
+    """
+    return _stored(prepare(refreshed_raw(spark, folder)), store or fresh_work_path(spark, "refreshed-catalog"))
 
-def commit_refreshed_catalog(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """Rebuild the prepared catalog from the applied lines and swap it in atomically.
 
-    The catalog goes to ``<root>/catalog`` and the refitted vocabulary to ``<root>/vocabulary``,
-    each as a new version that readers see only once complete.
-    """
-    p = prepare(refreshed_raw(spark, folder))
-    commit_version(p.vocabulary, f"{root.rstrip('/')}/vocabulary")
-    path = commit_version(p.catalog.orderBy(F.desc(spec.POPULARITY), F.asc(spec.LINE_ID)), f"{root.rstrip('/')}/catalog")
-    return spark.read.parquet(path)
+def _stored(p: PreparedCatalog, store: str) -> DataFrame:
+    ordered = p.catalog.orderBy(F.desc(spec.POPULARITY), F.asc(spec.LINE_ID))
+    publish({"catalog": ordered, "vocabulary": p.vocabulary}, store, _CURRENT)
+    return read_published(p.catalog.sparkSession, store, "catalog")
 
 
 def catalog_title_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,9 +117,15 @@ def changes_by_title(before: DataFrame, after: DataFrame) -> DataFrame:
     return joined.select("title", change.alias("change"), "popularity_before", "popularity_after").where(F.col("change").isNotNull())
 
 
-def featurize_with_saved_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    """Vectors for the feed's upserted tracks, using the vocabulary fitted on the raw catalog."""
-    tokens = prepared(spark, folder).tokens
+def featurize_with_saved_vocabulary(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Vectors for the feed's upserted tracks, by the vocabulary stored with a catalog.
+
+    ``store`` is a store that ``refresh_catalog`` wrote. Without one, the folder's catalog is stored first.
+    """
+    if store is None:
+        store = fresh_work_path(spark, "saved-vocabulary")
+        _stored(prepared(spark, folder), store)
+    tokens = read_vocabulary_tokens(read_published(spark, store, "vocabulary"))
     winners = changes.winning_changes(track_changes(spark, folder)).where(F.col("op") == "upsert")
     raw_columns = track_rows(spark, folder).columns
     lines = winners.select(
