@@ -166,7 +166,8 @@ def identify(docs: DataFrame, languages: list[str], pieces: dict[str, tuple]) ->
             words = [_LETTERS.findall(t) if t and languages else [] for t in part]
             totals = _memory(shared, len(languages)).totals(words) if languages else words
             for own, total in zip(words, totals, strict=True):
-                if not own:
+                # Words may also hold signs such as a half or a number in a circle, which are no letters.
+                if not any(c.isalpha() for word in own for c in word):
                     rows.append((UNDETERMINED, 0.0))
                     continue
                 best = int(total.argmax())

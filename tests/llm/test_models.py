@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from cadenza.llm import queries
+from cadenza.llm import language_id, queries
 
 
 def _folder():
@@ -31,3 +31,10 @@ def test_languages_are_recognised(spark):
     known = spark.read.parquet(f"{_folder()}/documents.parquet").where("lang IS NOT NULL").select("doc_id", "lang")
     found = queries.document_languages(spark, _folder()).where("held_out").join(known, "doc_id")
     assert found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
+
+
+def test_texts_without_letters_have_no_language(spark):
+    texts = [(i, "the cat sat on the mat", "en") for i in range(9)] + [(9, "①②③ ½", "en"), (10, "12 _ !", None), (11, "½ cat", None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language_id.predict_languages(docs, language_id.vocabulary_bytes()).collect()}
+    assert [found[i] for i in (0, 9, 10, 11)] == ["en", "und", "und", "en"]
