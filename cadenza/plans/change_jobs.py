@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza import spec
-from cadenza.operators import changes
+from cadenza.operators import changes, history
 from cadenza.operators.cleaning import clean_lines
 from cadenza.plans.catalog import PreparedCatalog, featurize, prepare, read_vocabulary_tokens
 from cadenza.plans.inputs import prepared, track_changes, track_rows
@@ -17,6 +17,7 @@ from cadenza.sources.versioned import commit_version, read_current
 # The label under which a store keeps its only catalog.
 _CURRENT = "current"
 
+_HISTORY = ["source", "line_no", "track_id", "valid_from", "valid_to", "track_name", "artists", "album_name", "track_genre", "popularity", "explicit"]
 _APPLIED = ["track_id", "source", "change_id", "track_name", "artists", "album_name", "track_genre", "popularity", "explicit"]
 
 
@@ -62,6 +63,17 @@ def upsert_stored_catalog(stored_root: str, feed: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def track_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every past state of the raw catalog, stored with all raw columns; returns the columns that identify a state.
+
+    ``history.catalog_as_of`` reads the catalog of any moment from ``output``, by default a new folder
+    below the shared work folder.
+    """
+    output = output or fresh_work_path(spark, "track-history")
+    history.catalog_history(track_rows(spark, folder), track_changes(spark, folder)).write.parquet(output)
+    return spark.read.parquet(output).select(*_HISTORY)
+
+
 def refreshed_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Applied lines with all raw columns; change lines carry row_no = -change_id."""
     return applied_lines(spark, folder).drop("source", "change_id")

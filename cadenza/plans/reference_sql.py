@@ -514,6 +514,23 @@ lines AS (
   SELECT -change_id AS row_no, {", ".join(_RAW_NON_KEY)} FROM winners WHERE op = 'upsert'
 )"""
 
+# Each state of the raw catalog with the time it held.
+TRACK_HISTORY_SQL = """
+WITH counting AS (
+  SELECT DISTINCT * FROM track_changes
+  QUALIFY row_number() OVER (PARTITION BY track_id, changed_at, change_id ORDER BY change_id) = 1
+     AND change_id = max(change_id) OVER (PARTITION BY track_id, changed_at)
+),
+timed AS (SELECT *, lead(changed_at) OVER (PARTITION BY track_id ORDER BY changed_at) AS valid_to FROM counting),
+firsts AS (SELECT track_id, min(changed_at) AS valid_to FROM counting GROUP BY track_id)
+SELECT 'catalog' AS source, row_no AS line_no, track_id, NULL::TIMESTAMP AS valid_from, valid_to,
+       track_name, artists, album_name, track_genre, popularity, explicit
+FROM track_rows LEFT JOIN firsts USING (track_id)
+UNION ALL
+SELECT 'change', change_id, track_id, changed_at, valid_to, track_name, artists, album_name, track_genre, popularity, explicit
+FROM timed WHERE op = 'upsert'
+"""
+
 CHANGED_LINES_SQL = _CHANGED_LINES + " SELECT * FROM lines"
 
 REFRESH_CATALOG_SQL = _CHANGED_LINES + "," + PREPARED_CTES.strip()[len("WITH"):].replace("FROM track_rows", "FROM lines") + _FEATURED + f"""

@@ -54,6 +54,7 @@ CASES = {
     "search_then_recommend": (serving_jobs.search_then_recommend, reference_sql.SEARCH_THEN_RECOMMEND_SQL),
     "validate_catalog_schema": (catalog_jobs.validate_catalog_schema, reference_sql.VALIDATE_CATALOG_SCHEMA_SQL),
     "prepare_catalog": (catalog_jobs.prepare_catalog, reference_sql.PREPARE_CATALOG_SQL),
+    "track_history": (change_jobs.track_history, reference_sql.TRACK_HISTORY_SQL),
     "refresh_catalog": (change_jobs.refresh_catalog, reference_sql.REFRESH_CATALOG_SQL),
     "catalog_title_diff": (change_jobs.catalog_title_diff, reference_sql.CATALOG_TITLE_DIFF_SQL),
     "featurize_with_saved_vocabulary": (change_jobs.featurize_with_saved_vocabulary, reference_sql.FEATURIZE_WITH_SAVED_VOCABULARY_SQL),
