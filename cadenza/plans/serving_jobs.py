@@ -9,7 +9,7 @@ from cadenza import spec
 from cadenza.functions.text import display_label, strip_whitespace
 from cadenza.functions.times import utc_day
 from cadenza.operators import requests as req
-from cadenza.operators import search, sessions, similarity, suggestions, traffic
+from cadenza.operators import radio, search, sessions, similarity, suggestions, traffic
 from cadenza.operators.hot_keys import spread_join
 from cadenza.operators.picking import first_per_key
 from cadenza.plans.catalog_jobs import DEFAULT_SEED_TITLE, listed_catalog, popularity_chart, prepared_catalog
@@ -95,6 +95,14 @@ def recommend_for_title(
     return similarity.similar_to_title(catalog, F.nullif(strip_whitespace(F.lit(title)), F.lit("")), k)
 
 
+def radio_queue(
+    spark: SparkSession, folder: str, title: str = DEFAULT_SEED_TITLE, length: int = 50, catalog: DataFrame | None = None
+) -> DataFrame:
+    """Tracks for endless play from one song, over a stored catalog if given, else over the raw lines of the folder."""
+    catalog = prepared_catalog(spark, folder) if catalog is None else catalog
+    return radio.radio_queue(catalog, title.strip(), length) if title.strip() else spark.createDataFrame([], radio.QUEUE)
+
+
 def seed_resolution(spark: SparkSession, folder: str) -> DataFrame:
     catalog = prepared_catalog(spark, folder)
     resolved = similarity.resolve_seeds(catalog, playlist_requests_of(parsed_requests(spark, folder)))
