@@ -9,7 +9,7 @@ from cadenza import spec
 from cadenza.functions.text import display_label, strip_whitespace
 from cadenza.functions.times import utc_day
 from cadenza.operators import requests as req
-from cadenza.operators import radio, search, sessions, similarity, suggestions, traffic
+from cadenza.operators import radio, search, sessions, similarity, suggestions, title_index, traffic
 from cadenza.operators.hot_keys import spread_join
 from cadenza.operators.picking import first_per_key
 from cadenza.plans.catalog_jobs import DEFAULT_SEED_TITLE, listed_catalog, popularity_chart, prepared_catalog
@@ -54,6 +54,17 @@ def search_request_log(spark: SparkSession, folder: str, catalog: DataFrame | No
     return _search_answers(spark, folder, catalog=catalog)
 
 
+def search_with_stored_index(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:
+    """Every logged search, answered from a title index that is stored once.
+
+    ``index`` is the folder of an index written before; without it, the folder's catalog is indexed first.
+    """
+    if index is None:
+        index = fresh_work_path(spark, "title-index")
+        title_index.write_title_index(listed_catalog(spark, folder), index)
+    return title_index.search_index(spark, index, search_requests_of(parsed_requests(spark, folder)))
+
+
 def search_titles_literal(spark: SparkSession, folder: str) -> DataFrame:
     return _search_answers(spark, folder, literal=True)
 

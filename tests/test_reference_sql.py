@@ -38,6 +38,7 @@ CASES = {
     "search_match_counts": (serving_jobs.search_match_counts, reference_sql.SEARCH_MATCH_COUNTS_SQL),
     "zero_result_queries": (serving_jobs.zero_result_queries, reference_sql.ZERO_RESULT_QUERIES_SQL),
     "search_request_log": (serving_jobs.search_request_log, reference_sql.SEARCH_REQUEST_LOG_SQL),
+    "search_with_stored_index": (serving_jobs.search_with_stored_index, reference_sql.SEARCH_REQUEST_LOG_SQL),
     "search_result_labels": (serving_jobs.search_result_labels, reference_sql.SEARCH_RESULT_LABELS_SQL),
     "search_titles_literal": (serving_jobs.search_titles_literal, reference_sql.SEARCH_TITLES_LITERAL_SQL),
     "seed_resolution": (serving_jobs.seed_resolution, reference_sql.SEED_RESOLUTION_SQL),
