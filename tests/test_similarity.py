@@ -2,11 +2,12 @@
 
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from cadenza.functions.vectors import cosine
-from cadenza.operators import similarity
+from cadenza.operators import block_scoring, similarity
 
 
 def _catalog(spark, n=300, seed=7):
@@ -64,3 +65,18 @@ def test_unequal_lengths_fail(spark):
     requests = spark.createDataFrame([(1, "a")], "request_id bigint, text string")
     with pytest.raises(Exception, match="differ in length"):
         similarity.recommend_requests(catalog, requests).collect()
+
+
+def test_blocks_of_a_huge_vocabulary_score_like_dense_vectors():
+    rnd = random.Random(3)
+    width, rows = 200_000, []
+    for i in range(700):
+        places = sorted(rnd.sample(range(width), 6) + [width + rnd.randrange(5)])
+        rows.append((i, f"t{i}", "a", 1.0, width + 16, places, [float(rnd.randrange(1, 4)) for _ in places], [0.5] * 11, 2.0))
+    block = pd.DataFrame(rows, columns=["row_no", "title", "artist", "popularity", "vlen", "cpos", "ccnt", "tail", "norm"])
+    found = block_scoring.block_top_k(block.add_prefix("s_"), block, 3)
+    counts = [dict(zip(r[5], r[6])) for r in rows]
+    for seed in range(0, 700, 50):
+        scored = [(-(sum(c * counts[seed].get(p, 0.0) for p, c in counts[i].items()) + 2.75) / 4, i) for i in range(700) if i != seed]
+        got = found[found.seed_row_no == seed]
+        assert list(zip(-got.similarity, got.row_no)) == sorted(scored)[:3]
