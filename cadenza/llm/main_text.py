@@ -29,7 +29,7 @@ MAX_TRAINING_PAGES = 4_000
 _PARTS = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>"""
+    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*[^\s<>"'][^\s<>]*|[^<>"']|"[^"]*"|'[^']*')*+)>"""
     r"|<[!?/][^>]*>",
     re.S | re.I,
 )
@@ -38,20 +38,35 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 # Elements that end where the next block begins, since pages often leave them open.
 _LOOSE = frozenset("p li dt dd h1 h2 h3 h4 h5 h6 td th tr option".split())
 _BOILERPLATE = frozenset("nav header footer aside form menu dialog button fieldset head".split())
-_HINTS = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*\b(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|menu|nav\w*|footer|header|"""
-    r"""cookies?|consent|notices?|alert|popup|modal|comments?|replies|related|share|social|subscribe|newsletter|breadcrumbs?|login|search)\b""",
+_NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_HINT = re.compile(
+    r"ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|menu|nav\w*|footer|header|cookies?|consent|notices?|alert|popup|modal|"
+    r"comments?|replies|related|share|social|subscribe|newsletter|breadcrumbs?|login|search",
     re.I,
 )
+# First parts of names that tell what a page or an article has or is about, such as has-sidebar or post-red-alert.
+_STATES = frozenset("no not has with without post".split())
 _ARTICLE = "article"
 
 
+def _is_marked(attributes: str) -> bool:
+    """Whether a class, id or role names a kind of boilerplate, as site-header does and no-header does not."""
+    names = [re.split("[-_]+", name) for found in _NAMES.finditer(attributes) for name in (found[1] or found[2] or found[3] or "").split()]
+    return any(parts[0].lower() not in _STATES and any(map(_HINT.fullmatch, parts)) for parts in names)
+
+
 def read_blocks(page: str | None) -> list[tuple[str, str, int, bool]]:
-    """(text, surrounding, tags before it, inside an article element) of each block with text."""
+    """(text, surrounding, tags before it, inside an article element) of each block with text.
+
+    Elements around the page's first article or main element are wrappers, whatever they are called, and so is a
+    form that holds most of the page's words.
+    """
     blocks: list[tuple[str, str, int, bool]] = []
     pieces: list[str] = []
-    open_elements: list[tuple[str, str]] = []
-    loose, tags, at = "", 0, 0
+    # Name, nearest mark and whether inside an article, for each open element.
+    open_elements: list[tuple[str, str, bool]] = [("", "", False)]
+    loose, tags, at, article_seen = "", 0, 0, False
+    open_count: Counter = Counter()
     page = page or ""
 
     def flush() -> None:
@@ -59,8 +74,8 @@ def read_blocks(page: str | None) -> list[tuple[str, str, int, bool]]:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces = []
         if text:
-            around = next((kind for _, kind in reversed(open_elements) if kind), "")
-            blocks.append((text, around or loose, tags, any(name == _ARTICLE for name, _ in open_elements)))
+            _, around, inside = open_elements[-1]
+            blocks.append((text, around or loose, tags, inside))
             tags = 0
 
     for part in _PARTS.finditer(page):
@@ -78,16 +93,27 @@ def read_blocks(page: str | None) -> list[tuple[str, str, int, bool]]:
         if name in _LOOSE:
             loose = "" if part[2] else name
         elif part[2]:
-            places = [k for k, (opened, _) in enumerate(open_elements) if opened == name]
-            if places:
-                del open_elements[places[-1] :]
+            if open_count[name]:
+                while open_elements[-1][0] != name:
+                    open_count[open_elements.pop()[0]] -= 1
+                open_elements.pop()
+                open_count[name] -= 1
             loose = ""
         else:
-            kind = name if name in _BOILERPLATE else "boilerplate" if _HINTS.search(part[4]) else ""
-            open_elements.append((name, kind))
+            if name in (_ARTICLE, "main") and not article_seen:
+                article_seen = True
+                open_elements = [(opened, "", inside) for opened, _, inside in open_elements]
+            _, around, inside = open_elements[-1]
+            marked = name not in ("html", "body") and _is_marked(part[4])
+            kind = name if name in _BOILERPLATE else "boilerplate" if marked else around
+            open_elements.append((name, kind, inside or name == _ARTICLE))
+            open_count[name] += 1
             loose = ""
     pieces.append(page[at:])
     flush()
+    in_forms = sum(text.count(" ") + 1 for text, around, _, _ in blocks if around == "form")
+    if 2 * in_forms > sum(text.count(" ") + 1 for text, _, _, _ in blocks):
+        blocks = [(text, "" if around == "form" else around, tags, inside) for text, around, tags, inside in blocks]
     return blocks
 
 
