@@ -56,6 +56,9 @@ def _indexed_matches(rows: DataFrame, probes: DataFrame) -> DataFrame:
     A title holding the needle holds each of its trigrams, so only rows with the needle's
     rarest trigram are candidates; each candidate is then checked against the full text.
     The result is exact. Hot trigrams are split by adaptive skew-join handling.
+
+    The index holds many rows per title, which Spark's size estimate leaves out, and there may be as many texts
+    as requests: neither is broadcast.
     """
     index = rows.select("row_no", F.explode(_grams("title")).alias("gram"))
     frequency = index.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
@@ -63,8 +66,8 @@ def _indexed_matches(rows: DataFrame, probes: DataFrame) -> DataFrame:
     rated = text_grams.join(frequency, "gram", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     rarest = rated.groupBy("text").agg(F.min(F.struct("n", "gram")).alias("pick"))
     picked = rarest.where(F.col("pick.n") > 0).select("text", F.col("pick.gram").alias("gram"))
-    picked = picked.join(probes.select("text", "__like", "__pattern"), "text")
-    candidates = picked.join(index, "gram").select("text", "__like", "__pattern", "row_no")
+    picked = picked.join(probes.select("text", "__like", "__pattern").hint("merge"), "text")
+    candidates = picked.join(index.hint("merge"), "gram").select("text", "__like", "__pattern", "row_no")
     return candidates.join(rows, "row_no").where(_verify(F.col("title"))).select("text", "row_no", "title", "artist", "popularity")
 
 
@@ -72,7 +75,7 @@ def _scanned_matches(rows: DataFrame, probes: DataFrame) -> DataFrame:
     """Matches by testing every (text, row) pair: for wildcard, empty and very short texts."""
     condition = (F.length("text") == 0) | _verify(F.col("title"))
     tiled = tile(probes, "text", rows, "row_no", TEXTS_PER_TILE, ROWS_PER_BUCKET)
-    pairs = tiled.rows.join(tiled.probes, ["__tile", "__bucket"]).where(condition).drop("__tile", "__bucket")
+    pairs = tiled.rows.join(tiled.probes.hint("merge"), ["__tile", "__bucket"]).where(condition).drop("__tile", "__bucket")
     return pairs.select("text", "row_no", "title", "artist", "popularity")
 
 

@@ -32,3 +32,14 @@ def test_literal_search_ignores_wildcards(spark):
     ranked = search.search_texts(catalog, spark.createDataFrame([("",)], "text string")).orderBy("rank").collect()
     assert [r.row_no for r in ranked] == [2, 1, 4, 3]
     assert ranked[0].rank == 1 and F is not None
+
+
+def test_neither_index_nor_texts_are_broadcast(spark, capsys):
+    titles = F.concat(F.lit("Song number "), F.col("id"))
+    rows = spark.range(50).select(F.col("id").alias("row_no"), titles.alias("title"), F.lit("a").alias("artist"), F.lit(1.0).alias("popularity"))
+    probes = spark.range(20).select(titles.alias("text"), F.lit(False).alias("__like"), titles.alias("__pattern"), titles.alias("needle"))
+    found = search._indexed_matches(rows, probes)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [gram#" in plan and "SortMergeJoin [text#" in plan
+    assert found.count() == 20 + 40  # "Song number 1" to "Song number 4" also begin ten longer titles each
