@@ -57,30 +57,37 @@ def _indexed_matches(rows: DataFrame, probes: DataFrame) -> DataFrame:
     rarest trigram are candidates; each candidate is then checked against the full text.
     The result is exact. Hot trigrams are split by adaptive skew-join handling.
 
+    The index carries each title, so a candidate is checked where it is found and only matches go on.
+
     The index holds many rows per title, which Spark's size estimate leaves out, and there may be as many texts
     as requests: neither is broadcast.
     """
-    index = rows.select("row_no", F.explode(_grams("title")).alias("gram"))
-    frequency = index.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+    index = rows.select(F.explode(_grams("title")).alias("gram"), "row_no", "title", "popularity")
+    frequency = rows.select(F.explode(_grams("title")).alias("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
     text_grams = probes.select("text", F.explode(_grams("needle")).alias("gram"))
     rated = text_grams.join(frequency, "gram", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     rarest = rated.groupBy("text").agg(F.min(F.struct("n", "gram")).alias("pick"))
     picked = rarest.where(F.col("pick.n") > 0).select("text", F.col("pick.gram").alias("gram"))
-    picked = picked.join(probes.select("text", "__like", "__pattern").hint("merge"), "text")
-    candidates = picked.join(index.hint("merge"), "gram").select("text", "__like", "__pattern", "row_no")
-    return candidates.join(rows, "row_no").where(_verify(F.col("title"))).select("text", "row_no", "title", "artist", "popularity")
+    picked = picked.join(probes.hint("merge"), "text")
+    # Most candidates lack the needle, which is found out much faster than by their pattern.
+    found = F.contains(F.col("title"), F.col("needle")) & _verify(F.col("title"))
+    return picked.join(index.hint("merge"), "gram").where(found).select("text", "row_no", "title", "popularity")
+
 
+def _scanned_matches(rows: DataFrame, probes: DataFrame, possible: Column | None = None) -> DataFrame:
+    """Matches by testing every (text, row) pair: for wildcard, empty and very short texts.
 
-def _scanned_matches(rows: DataFrame, probes: DataFrame) -> DataFrame:
-    """Matches by testing every (text, row) pair: for wildcard, empty and very short texts."""
-    condition = (F.length("text") == 0) | _verify(F.col("title"))
+    ``possible``, a cheap condition that every match meets, spares most pairs the test of a pattern.
+    """
+    fits = _verify(F.col("title"))
+    condition = (F.length("text") == 0) | (fits if possible is None else possible & fits)
     tiled = tile(probes, "text", rows, "row_no", TEXTS_PER_TILE, ROWS_PER_BUCKET)
     pairs = tiled.rows.join(tiled.probes.hint("merge"), ["__tile", "__bucket"]).where(condition).drop("__tile", "__bucket")
-    return pairs.select("text", "row_no", "title", "artist", "popularity")
+    return pairs.select("text", "row_no", "title", "popularity")
 
 
 def _matches_per_text(catalog: DataFrame, texts: DataFrame, literal: bool) -> DataFrame:
-    """(text, row_no, title, artist, popularity) for every catalog row a distinct text matches.
+    """(text, row_no, title, popularity) for every catalog row a distinct text matches.
 
     Each distinct text is tested once however many requests carry it. Plain texts of
     three or more characters go through the trigram index; the rest are scanned.
@@ -91,7 +98,8 @@ def _matches_per_text(catalog: DataFrame, texts: DataFrame, literal: bool) -> Da
     probes = texts.select("text", like.alias("__like"), title_like_pattern("text").alias("__pattern"), needle.alias("needle"))
     use_index = F.coalesce(F.length("needle") >= 3, F.lit(False))
     indexed = _indexed_matches(rows, probes.where(use_index))
-    scanned = _scanned_matches(rows, probes.where(~use_index).drop("needle"))
+    holds_needle = F.coalesce(F.contains(F.col("title"), F.col("needle")), F.lit(True))
+    scanned = _scanned_matches(rows, probes.where(~use_index), holds_needle)
     return indexed.unionByName(scanned)
 
 
@@ -104,7 +112,8 @@ def search_texts(catalog: DataFrame, texts: DataFrame, k: int = 10, literal: boo
     matches = _matches_per_text(catalog, texts.select("text").distinct(), literal)
     rank = F.row_number().over(_rank_window("text"))
     ranked = matches.withColumn("rank", rank).where(F.col("rank") <= k)
-    return ranked.select("text", F.col("rank").cast("int"), "row_no", "title", "artist", "popularity")
+    answers = ranked.join(serving_view(catalog).select("row_no", "artist"), "row_no")
+    return answers.select("text", F.col("rank").cast("int"), "row_no", "title", "artist", "popularity")
 
 
 def search_requests(catalog: DataFrame, requests: DataFrame, k: int = 10, literal: bool = False) -> DataFrame:

@@ -43,3 +43,12 @@ def test_neither_index_nor_texts_are_broadcast(spark, capsys):
     plan = capsys.readouterr().out
     assert "SortMergeJoin [gram#" in plan and "SortMergeJoin [text#" in plan
     assert found.count() == 20 + 40  # "Song number 1" to "Song number 4" also begin ten longer titles each
+
+
+def test_only_matches_leave_the_title_index(spark, capsys):
+    rows = spark.createDataFrame([(1, "abc xyz", "a", 1.0), (2, "abd", "b", 2.0)], "row_no long, title string, artist string, popularity double")
+    probes = spark.createDataFrame([("abc_x", True, "%abc_x%", "abc")], "text string, __like boolean, __pattern string, needle string")
+    found = search._indexed_matches(rows, probes)
+    found.explain()
+    assert "Join [row_no#" not in capsys.readouterr().out
+    assert [r.row_no for r in found.collect()] == [1]
