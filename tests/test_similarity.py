@@ -2,12 +2,13 @@
 
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from cadenza.functions.vectors import cosine
-from cadenza.operators import block_scoring, similarity
+from cadenza.operators import block_scoring, regions, similarity
 
 
 def _catalog(spark, n=300, seed=7):
@@ -80,3 +81,10 @@ def test_blocks_of_a_huge_vocabulary_score_like_dense_vectors():
         scored = [(-(sum(c * counts[seed].get(p, 0.0) for p, c in counts[i].items()) + 2.75) / 4, i) for i in range(700) if i != seed]
         got = found[found.seed_row_no == seed]
         assert list(zip(-got.similarity, got.row_no)) == sorted(scored)[:3]
+
+
+def test_far_regions_are_not_visited():
+    low, high = np.array([[0.0, 0.9], [0.5, 0.8], [0.9, 0.0]]), np.array([[0.1, 1.0], [0.6, 0.9], [1.0, 0.1]])
+    seeds = pd.Series([[0.0, 1.0], [0.0, 1.0]])
+    visits = regions.regions_to_visit(seeds, pd.Series([0, 0]), pd.Series([0.95, 0.6]), low, high)
+    assert [list(v) for v in visits] == [[], [1]]
