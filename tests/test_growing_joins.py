@@ -1,9 +1,10 @@
 """Tables that grow with the catalog or the log take few bytes when stored, and must still never be broadcast."""
 
-from cadenza.operators import similarity
+from cadenza.operators import relevance, requests, search, similarity
 from cadenza.sources.tables import store
 
 CATALOG = "row_no bigint, track_name string, artists string, popularity float, features_list array<double>"
+PARSED = "request_id bigint, received_at timestamp, client_id string, route string, text string, malformed boolean, blank boolean"
 
 
 def _plan(df, capsys) -> str:
@@ -22,3 +23,20 @@ def test_seeds_are_not_broadcast(spark, capsys):
     seeds = similarity.neighbours_of(similarity.scoring_view(_catalog(spark)), spark.range(5).withColumnRenamed("id", "seed_row_no"))
     assert "Broadcast" not in _plan(answers, capsys) + _plan(seeds, capsys)
     assert answers.count() == 20 and seeds.count() == 50
+
+
+def test_artists_are_not_broadcast(spark, capsys):
+    answers = search.search_texts(_catalog(spark), spark.createDataFrame([("Title 2",)], "text string"))
+    assert "BroadcastHashJoin [row_no" not in _plan(answers, capsys)
+    assert answers.count() == 10
+
+
+def test_answers_and_judgements_are_not_broadcast(spark, capsys):
+    parsed = spark.sql("SELECT 1L, TIMESTAMP '2026-03-01 00:00:00', 'c', '/search_song', 'a', false, false").toDF(
+        *[c.split()[0] for c in PARSED.split(", ")]
+    )
+    shown = spark.createDataFrame([(1, 1, "a")], "request_id bigint, rank int, title string")
+    outcome = requests.outcomes(parsed, shown)
+    judged = relevance.judge_requests(parsed, outcome, shown)
+    assert "BroadcastHashJoin [request_id" not in _plan(outcome, capsys) + _plan(judged, capsys)
+    assert [(r.status, r.judgement) for r in judged.collect()] == [("ok", "left")]
