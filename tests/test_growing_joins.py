@@ -2,6 +2,7 @@
 
 from cadenza.operators import relevance, requests, search, similarity
 from cadenza.sources.tables import store
+from cadenza.streaming.common import file_stream, start_unique_batches
 
 CATALOG = "row_no bigint, track_name string, artists string, popularity float, features_list array<double>"
 PARSED = "request_id bigint, received_at timestamp, client_id string, route string, text string, malformed boolean, blank boolean"
@@ -40,3 +41,16 @@ def test_answers_and_judgements_are_not_broadcast(spark, capsys):
     judged = relevance.judge_requests(parsed, outcome, shown)
     assert "BroadcastHashJoin [request_id" not in _plan(outcome, capsys) + _plan(judged, capsys)
     assert [(r.status, r.judgement) for r in judged.collect()] == [("ok", "left")]
+
+
+def test_ids_of_a_stream_are_not_broadcast(spark, tmp_path, capsys):
+    log = spark.sql("SELECT id % 4 AS request_id, TIMESTAMP '2026-03-01 00:00:00' AS received_at FROM range(8)")
+    log.write.parquet(f"{tmp_path}/log")
+    seen = []
+
+    def handle(batch, _):
+        seen.append((_plan(batch, capsys), batch.count()))
+
+    start_unique_batches(file_stream(spark, f"{tmp_path}/log", log.schema, 100), handle, f"{tmp_path}/progress").awaitTermination()
+    assert [n for _, n in seen] == [4]
+    assert "Broadcast" not in seen[0][0]
