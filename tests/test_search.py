@@ -45,6 +45,14 @@ def test_neither_index_nor_texts_are_broadcast(spark, capsys):
     assert found.count() == 20 + 40  # "Song number 1" to "Song number 4" also begin ten longer titles each
 
 
+def test_only_grams_that_texts_look_under_are_filed(spark):
+    rows = spark.createDataFrame([(1, "abcdef", "a", 1.0), (2, "abcxyz", "b", 2.0)], "row_no long, title string, artist string, popularity double")
+    probes = spark.createDataFrame([("bcd", "bcd"), ("xyz" * 9, "xyz" * 9), ("nowhere", "nowhere")], "text string, needle string")
+    picked = search._rarest_grams(rows, probes)
+    assert [(r.text, r.gram) for r in picked.collect()] == [("bcd", "bcd")]
+    assert [(r.gram, r.row_no) for r in search._titles_by_gram(rows, picked).collect()] == [("bcd", 1)]
+
+
 def test_only_matches_leave_the_title_index(spark, capsys):
     rows = spark.createDataFrame([(1, "abc xyz", "a", 1.0), (2, "abd", "b", 2.0)], "row_no long, title string, artist string, popularity double")
     probes = spark.createDataFrame([("abc_x", True, "%abc_x%", "abc")], "text string, __like boolean, __pattern string, needle string")
